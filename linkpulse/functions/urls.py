@@ -20,7 +20,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,43 +44,50 @@ _NUMERIC_LAST_LABEL = r"(^|\.)([0-9]+|0[xX][0-9A-Fa-f]*)$"
 _DOT_SEGMENT = r"(^|/)\.\.?(/|$)"
 
 
-def _trimmed(url: Column) -> Column:
-    return F.regexp_replace(url, _EDGE, "")
-
-
-def _fast_path(t: Column) -> dict[str, Column]:
-    g = {i: F.regexp_extract(t, _FAST, i) for i in range(1, 7)}
-    scheme = F.lower(g[1])
-    host = F.lower(g[2])
-    matches = (t.rlike(_FAST) & scheme.isin("http", "https")
-               & ~host.rlike(_NUMERIC_LAST_LABEL) & ~host.contains("xn--")
-               & ~g[4].rlike(_DOT_SEGMENT))
-    port = F.when(g[3] != "", g[3].cast("int"))
+def with_normalized_url(df: DataFrame, url_col: str = "original_url", prefix: str = "url_") -> DataFrame:
+    """Add ``{prefix}accepted``, ``{prefix}normalized`` and ``{prefix}reject_reason`` for ``url_col``.
+
+    Works in stages (trim, split into parts, assemble), so each regular
+    expression runs once per row and the generated code stays small.
+    """
+    t = f"{prefix}_t"
+    staged = df.withColumn(t, F.regexp_replace(F.col(url_col), _EDGE, ""))
+    parts = {i: f"{prefix}_g{i}" for i in range(1, 7)}
+    staged = staged.withColumn(f"{prefix}_fast_shape", F.col(t).rlike(_FAST))
+    staged = staged.withColumns({name: F.regexp_extract(F.col(t), _FAST, i) for i, name in parts.items()})
+    scheme = F.lower(F.col(parts[1]))
+    host = F.lower(F.col(parts[2]))
+    fast = (F.col(f"{prefix}_fast_shape") & scheme.isin("http", "https")
+            & ~host.rlike(_NUMERIC_LAST_LABEL) & ~host.contains("xn--")
+            & ~F.col(parts[4]).rlike(_DOT_SEGMENT))
+    port = F.when(F.col(parts[3]) != "", F.col(parts[3]).cast("int"))
     default = F.when(scheme == "http", F.lit(80)).otherwise(F.lit(443))
     port_text = F.when(port.isNull() | (port == default), F.lit("")).otherwise(
         F.concat(F.lit(":"), port.cast("string")))
-    path = F.when(g[4] == "", F.lit("/")).otherwise(g[4])
-    normalized = F.concat(scheme, F.lit("://"), host, port_text, path, g[5], g[6])
-    port_ok = port.isNull() | (port <= 65535)
-    return {"matches": matches, "ok": port_ok, "normalized": normalized,
-            "reason": F.when(~port_ok, F.lit("invalid_port"))}
-
-
-def normalize_url_columns(url: Column) -> dict[str, Column]:
-    """Expressions for (accepted, normalized URL, reject reason) of a raw URL."""
-    t = _trimmed(url)
-    fast = _fast_path(t)
-    slow_input = F.when(url.isNotNull() & ~fast["matches"] & (F.length(t) <= MAX_URL_LENGTH), t)
-    slow = parse_http_url_udf(slow_input)
-    too_long = F.length(t) > MAX_URL_LENGTH
-    reason = (F.when(url.isNull(), F.lit("missing"))
-              .when(t == "", F.lit("empty"))
+    path = F.when(F.col(parts[4]) == "", F.lit("/")).otherwise(F.col(parts[4]))
+    too_long = F.length(F.col(t)) > MAX_URL_LENGTH
+    staged = staged.withColumns({
+        f"{prefix}_fast": fast,
+        f"{prefix}_fast_norm": F.concat(scheme, F.lit("://"), host, port_text, path,
+                                        F.col(parts[5]), F.col(parts[6])),
+        f"{prefix}_fast_reason": F.when(port > 65535, F.lit("invalid_port")),
+        f"{prefix}_slow": parse_http_url_udf(
+            F.when(F.col(url_col).isNotNull() & ~fast & ~too_long & (F.col(t) != ""), F.col(t))),
+    })
+    reason = (F.when(F.col(url_col).isNull(), F.lit("missing"))
+              .when(F.col(t) == "", F.lit("empty"))
               .when(too_long, F.lit("too_long"))
-              .when(fast["matches"], fast["reason"])
-              .otherwise(slow["reject_reason"]))
-    normalized = F.when(reason.isNull(), F.when(fast["matches"], fast["normalized"])
-                        .otherwise(slow["normalized"]))
-    return {"accepted": reason.isNull(), "normalized": normalized, "reject_reason": reason}
+              .when(F.col(f"{prefix}_fast"), F.col(f"{prefix}_fast_reason"))
+              .otherwise(F.col(f"{prefix}_slow.reject_reason")))
+    staged = staged.withColumn(f"{prefix}reject_reason", reason)
+    normalized = F.when(F.col(f"{prefix}reject_reason").isNull(),
+                        F.when(F.col(f"{prefix}_fast"), F.col(f"{prefix}_fast_norm"))
+                        .otherwise(F.col(f"{prefix}_slow.normalized")))
+    staged = staged.withColumns({f"{prefix}accepted": F.col(f"{prefix}reject_reason").isNull(),
+                                 f"{prefix}normalized": normalized})
+    helpers = [t, f"{prefix}_fast_shape", *parts.values(), f"{prefix}_fast", f"{prefix}_fast_norm",
+               f"{prefix}_fast_reason", f"{prefix}_slow"]
+    return staged.drop(*helpers)
 
 
 # ---------------------------------------------------------------------------

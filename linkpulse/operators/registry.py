@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.codes import candidate_code
-from linkpulse.functions.urls import normalize_url_columns
+from linkpulse.functions.urls import with_normalized_url
 from linkpulse.session import checkpoint_dir
 
 DEFAULT_SEED = "linkpulse"
@@ -35,17 +35,16 @@ class RegistryConstraintError(RuntimeError):
 
 def validate_urls(requests: DataFrame) -> DataFrame:
     """(seq, accepted, original_url, reject_reason) per request; original_url is the stored form."""
-    cols = normalize_url_columns(F.col("original_url"))
-    return requests.select("seq", cols["accepted"].alias("accepted"),
-                           cols["normalized"].alias("original_url"),
-                           cols["reject_reason"].alias("reject_reason"))
+    judged = with_normalized_url(requests.select("seq", "original_url"))
+    return judged.select("seq", F.col("url_accepted").alias("accepted"),
+                         F.col("url_normalized").alias("original_url"),
+                         F.col("url_reject_reason").alias("reject_reason"))
 
 
 def normalize_urls(requests: DataFrame) -> DataFrame:
     """Every distinct non-NULL requested URL string with its stored form, or NULL if invalid."""
     distinct = requests.where(F.col("original_url").isNotNull()).select("original_url").distinct()
-    cols = normalize_url_columns(F.col("original_url"))
-    return distinct.select("original_url", cols["normalized"].alias("normalized"))
+    return with_normalized_url(distinct).select("original_url", F.col("url_normalized").alias("normalized"))
 
 
 def assign_link_ids(requests: DataFrame, urls: DataFrame) -> DataFrame:
@@ -122,10 +121,11 @@ def register_links(requests: DataFrame, urls: DataFrame, seed: str = DEFAULT_SEE
     created_at = requested_at.  Rejected: seq, original_url (as given),
     reject_reason.
     """
-    cols = normalize_url_columns(F.col("original_url"))
-    judged = requests.select("seq", "requested_at", F.col("original_url").alias("requested_url"),
-                             cols["normalized"].alias("original_url"),
-                             cols["reject_reason"].alias("reject_reason")).checkpoint()
+    judged = (with_normalized_url(requests.select("seq", "requested_at", "original_url"))
+              .select("seq", "requested_at", F.col("original_url").alias("requested_url"),
+                      F.col("url_normalized").alias("original_url"),
+                      F.col("url_reject_reason").alias("reject_reason"))
+              .checkpoint())
     accepted = judged.where(F.col("reject_reason").isNull())
     rejected = judged.where(F.col("reject_reason").isNotNull()).select(
         "seq", F.col("requested_url").alias("original_url"), "reject_reason")
