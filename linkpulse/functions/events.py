@@ -38,53 +38,54 @@ def _numeric_text_to_double(text: Column) -> Column:
             .when(t.rlike(_NEG_INF_TEXT), F.lit(float("-inf"))))
 
 
-def decode_columns(value: Column) -> dict[str, Column]:
-    """Expressions for short_code, original_url, timestamp and reject_reason.
+def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add short_code, original_url, timestamp and reject_reason decoded from ``value_col``.
 
-    ``value`` is the binary payload.  Rejected messages get NULL fields.
+    The payload is parsed once into a variant, its three fields are looked
+    up once, and the checks read those columns; each stage is its own
+    projection, so no parse or lookup is repeated per row.  Rejected
+    messages get NULL fields.
     """
-    text = value.cast("string")
-    v = F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.try_parse_json(text))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-
-    code_v = F.try_variant_get(v, "$.short_code", "variant")
-    code_ok = F.coalesce(F.schema_of_variant(code_v) == F.lit("STRING"), F.lit(False))
-
-    url_v = F.try_variant_get(v, "$.original_url", "variant")
-    url = (F.when(url_v.isNull(), F.lit(""))
-           .when(F.is_variant_null(url_v), F.lit(None).cast("string"))
-           .otherwise(F.try_variant_get(v, "$.original_url", "string")))
-
-    ts_v = F.try_variant_get(v, "$.timestamp", "variant")
-    ts_type = F.schema_of_variant(ts_v)
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts_absent = ts_v.isNull() | F.is_variant_null(ts_v)
-    ts = (F.when(ts_type.rlike(_NUMBER_TYPES), ts_text.try_cast("double"))
-          .when(ts_type == F.lit("STRING"), _numeric_text_to_double(ts_text)))
-    ts_ok = ts_absent | ts.isNotNull()
-
-    reason = (F.when(v.isNull() | ~is_object, F.lit(MALFORMED))
-              .when(~code_ok, F.lit(MISSING_CODE))
-              .when(~ts_ok, F.lit(BAD_TIMESTAMP)))
-    kept = reason.isNull()
-    return {
-        "short_code": F.when(kept, F.try_variant_get(v, "$.short_code", "string")),
-        "original_url": F.when(kept, url),
-        "timestamp": F.when(kept & ~ts_absent, ts),
-        "reject_reason": reason,
-    }
+    text = F.col(value_col).cast("string")
+    staged = messages.withColumn(
+        "_v", F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.try_parse_json(text)))
+    staged = staged.withColumns({
+        "_is_object": F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)),
+        "_code_v": F.try_variant_get("_v", "$.short_code", "variant"),
+        "_url_v": F.try_variant_get("_v", "$.original_url", "variant"),
+        "_ts_v": F.try_variant_get("_v", "$.timestamp", "variant"),
+    })
+    staged = staged.withColumns({
+        "_code_ok": F.coalesce(F.schema_of_variant("_code_v") == F.lit("STRING"), F.lit(False)),
+        "_code": F.try_variant_get("_code_v", "$", "string"),
+        "_url": (F.when(F.col("_url_v").isNull(), F.lit(""))
+                 .when(F.is_variant_null("_url_v"), F.lit(None).cast("string"))
+                 .otherwise(F.try_variant_get("_url_v", "$", "string"))),
+        "_ts_type": F.schema_of_variant("_ts_v"),
+        "_ts_text": F.try_variant_get("_ts_v", "$", "string"),
+        "_ts_absent": F.col("_ts_v").isNull() | F.coalesce(F.is_variant_null("_ts_v"), F.lit(False)),
+    })
+    staged = staged.withColumn(
+        "_ts", F.when(F.col("_ts_type").rlike(_NUMBER_TYPES), F.col("_ts_text").try_cast("double"))
+        .when(F.col("_ts_type") == F.lit("STRING"), _numeric_text_to_double(F.col("_ts_text"))))
+    reason = (F.when(~F.col("_is_object"), F.lit(MALFORMED))
+              .when(~F.col("_code_ok"), F.lit(MISSING_CODE))
+              .when(~(F.col("_ts_absent") | F.col("_ts").isNotNull()), F.lit(BAD_TIMESTAMP)))
+    staged = staged.withColumn("reject_reason", reason)
+    kept = F.col("reject_reason").isNull()
+    staged = staged.withColumns({
+        "short_code": F.when(kept, F.col("_code")),
+        "original_url": F.when(kept, F.col("_url")),
+        "timestamp": F.when(kept & ~F.col("_ts_absent"), F.col("_ts")),
+    })
+    return staged.drop("_v", "_is_object", "_code_v", "_url_v", "_ts_v", "_code_ok", "_code", "_url",
+                       "_ts_type", "_ts_text", "_ts_absent", "_ts")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message: seq, the three click fields, and reject_reason."""
-    cols = decode_columns(F.col("value"))
-    return messages.select(
-        "seq",
-        cols["short_code"].alias("short_code"),
-        cols["original_url"].alias("original_url"),
-        cols["timestamp"].alias("timestamp"),
-        cols["reject_reason"].alias("reject_reason"),
-    )
+    return with_decoded(messages.select("seq", "value")).select(
+        "seq", "short_code", "original_url", "timestamp", "reject_reason")
 
 
 def encode_value(short_code: Column, original_url: Column, timestamp: Column) -> Column:

@@ -8,8 +8,10 @@ group only).  With ``max_items`` counters a sketch's estimate is off by at
 most 3.5 / max_items of the rows it saw, so 10,000 counters keep every
 estimate within 0.001 of all rows.
 
-``approx_clicked_links`` is HyperLogLog++ (``approx_count_distinct``) with a
-relative standard deviation of 0.5 %, so a 2 % error is four deviations.
+``approx_clicked_links`` is a HyperLogLog sketch (``hll_sketch_agg``) with
+2^16 buckets, whose relative standard error is about 0.4 %, so a 2 % error
+is five deviations.  The sketch is one binary aggregation buffer, merged on
+the executors before a single small final merge.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def approx_top_links(events: DataFrame, k: int = 20, max_items: int = DEFAULT_MA
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "short_code", "clicks")
 
 
-def approx_clicked_links(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_clicked_links(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """One row: the estimated number of distinct non-NULL codes."""
-    return events.agg(F.approx_count_distinct("short_code", rsd).cast("long").alias("links"))
+    sketch = F.hll_sketch_agg("short_code", lg_config_k)
+    return events.agg(F.round(F.hll_sketch_estimate(sketch)).cast("long").alias("links"))

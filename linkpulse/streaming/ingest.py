@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpulse import schemas
-from linkpulse.functions.events import decode_columns
+from linkpulse.functions.events import with_decoded
 from linkpulse.operators.rollup import ROLLUP_COLUMNS
 from linkpulse.streaming.common import read_batches, run_available, write_batch_partition
 
@@ -53,9 +53,8 @@ class InjectedStop(RuntimeError):
 
 
 def decode_with_payload(messages: DataFrame) -> DataFrame:
-    cols = decode_columns(F.col("value"))
-    return messages.select("seq", "partition", "offset", "value",
-                           *[c.alias(name) for name, c in cols.items()])
+    """Decoded click fields and reject_reason beside the message's position and payload."""
+    return with_decoded(messages.select("seq", "partition", "offset", "value"))
 
 
 def partial_rollup(kept: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse import schemas
-from linkpulse.functions.events import decode_columns
+from linkpulse.functions.events import with_decoded
 from linkpulse.operators.rollup import ROLLUP_COLUMNS
 from linkpulse.operators.summary import SUMMARY_COLUMNS, click_summary
 from linkpulse.streaming.common import latest_per_key, read_batches, run_available, write_batch_partition
@@ -25,9 +25,9 @@ EVENT_TIME = "event_time"
 
 
 def decoded_clicks(messages_stream: DataFrame) -> DataFrame:
-    cols = decode_columns(F.col("value"))
-    return (messages_stream.select("seq", *[c.alias(n) for n, c in cols.items()])
-            .where(F.col("reject_reason").isNull()).drop("reject_reason"))
+    decoded = with_decoded(messages_stream.select("seq", "value"))
+    return (decoded.where(F.col("reject_reason").isNull())
+            .select("seq", "short_code", "original_url", "timestamp"))
 
 
 def rollup_stream(messages_stream: DataFrame, order: str = ARRIVAL) -> DataFrame:
