@@ -42,7 +42,7 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
     Rows that tie on ``order`` see each other in an arbitrary order, which
     is harmless for copies of one row.  See the module notes on blocking.
     """
-    blk = F.floor(F.col(order) / F.lit(block))
+    blk = F.expr(f"`{order}` div {int(block)}")
     with_blk = df.withColumn("_blk", blk)
     block_max = with_blk.groupBy(key, "_blk").agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,10 +62,15 @@ def _late_rows(events: DataFrame, block: int) -> DataFrame:
 
 
 def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
-    """Clicks that arrived after a later-timed click of the same code, with how far back they lie."""
-    late = _late_rows(dedupe_replayed_log(events), block)
-    return late.select("seq", "short_code", "timestamp",
-                       (F.col("_prior") - F.col("timestamp")).alias("lag_seconds"))
+    """Clicks that arrived after a later-timed click of the same code, with how far back they lie.
+
+    Copies of a row share its time, so they never make each other late; the
+    scan runs on the stored log and only the late rows are made unique.
+    """
+    late = _late_rows(events, block)
+    return (late.select("seq", "short_code", "timestamp",
+                        (F.col("_prior") - F.col("timestamp")).alias("lag_seconds"))
+            .dropDuplicates(["seq"]))
 
 
 def click_log_quality(events: DataFrame, urls: DataFrame, block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:

@@ -10,12 +10,17 @@ The batch form hash-partitions the resolved clicks by code, sorts each
 partition by (code, time, seq) and scans it with ``mapInPandas``.  The scan
 keeps only the current code's expiry and two counters, carried across
 Arrow batches, so memory stays constant however many clicks a code has.
+Database clicks are at least an hour apart, so within a batch the scan
+jumps between them by binary search and labels the clicks in between as
+cache clicks with vectorized prefix sums; a hot code's one task costs a
+few array operations per batch rather than a Python step per click.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,41 +42,76 @@ LABELLED = T.StructType([
 ])
 
 
-def _initial_expiry(created_epoch) -> float:
-    if created_epoch is None or (isinstance(created_epoch, float) and math.isnan(created_epoch)):
-        return -math.inf
-    return created_epoch + CACHE_SECONDS
+# Segments shorter than this are labelled click by click; longer ones jump between database clicks.
+_SHORT_SEGMENT = 16
+
+
+def _label_segment(times: np.ndarray, expiry: float, ttl: float,
+                   cache_clicks: int, db_clicks: int):
+    """Label one code's clicks (sorted by time, then seq) given the expiry they meet.
+
+    Database clicks are at least ``ttl`` apart, so the scan jumps from one to
+    the next with a binary search: the next database click is the first
+    click at or after the current expiry.  Everything between is a cache
+    click.  Running counts are prefix sums of the two labels.
+    """
+    n = len(times)
+    is_db = np.zeros(n, dtype=bool)
+    if n < _SHORT_SEGMENT:
+        for i in range(n):
+            t = times[i]
+            if not (t < expiry):
+                is_db[i] = True
+                if t == t:
+                    expiry = t + ttl
+    else:
+        i = int(np.searchsorted(times, expiry, side="left"))
+        while i < n:
+            is_db[i] = True
+            t = times[i]
+            if t != t:
+                # NaN sorts last: every remaining click is a database click.
+                is_db[i:] = True
+                break
+            expiry = t + ttl
+            i = int(np.searchsorted(times, expiry, side="left"))
+    db_run = np.cumsum(is_db) + db_clicks
+    cache_run = np.cumsum(~is_db) + cache_clicks
+    counts = np.where(is_db, db_run, cache_run)
+    next_cache = int(cache_run[-1]) if n else cache_clicks
+    next_db = int(db_run[-1]) if n else db_clicks
+    return is_db, counts, expiry, next_cache, next_db
 
 
 def _scan(batches, ttl: float):
+    """Scan code-sorted batches, carrying one code's state across batch edges."""
     current = None
     expiry = -math.inf
     cache_clicks = db_clicks = 0
     for pdf in batches:
-        codes = pdf["short_code"].tolist()
-        times = pdf["timestamp"].tolist()
-        created = pdf["created_epoch"].tolist()
-        sources: list[str] = []
-        counts: list[int] = []
-        for code, t, c in zip(codes, times, created):
-            if code != current:
-                current = code
-                expiry = -math.inf if c is None or c != c else c + ttl
+        if pdf.empty:
+            continue
+        codes = pdf["short_code"].to_numpy()
+        times = pdf["timestamp"].to_numpy(dtype="float64", na_value=np.nan)
+        created = pdf["created_epoch"].to_numpy(dtype="float64", na_value=np.nan)
+        starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        ends = np.r_[starts[1:], len(codes)]
+        is_db = np.zeros(len(codes), dtype=bool)
+        counts = np.zeros(len(codes), dtype=np.int64)
+        for a, b in zip(starts, ends):
+            if codes[a] != current:
+                current = codes[a]
+                c = created[a]
+                expiry = -math.inf if c != c else c + ttl
                 cache_clicks = db_clicks = 0
-            if t is not None and t == t and t < expiry:
-                cache_clicks += 1
-                sources.append(CACHE)
-                counts.append(cache_clicks)
-            else:
-                db_clicks += 1
-                sources.append(DATABASE)
-                counts.append(db_clicks)
-                if t is not None and t == t:
-                    expiry = t + ttl
+            seg_db, seg_counts, expiry, cache_clicks, db_clicks = _label_segment(
+                times[a:b], expiry, ttl, cache_clicks, db_clicks)
+            is_db[a:b] = seg_db
+            counts[a:b] = seg_counts
         yield pd.DataFrame({
             "seq": pdf["seq"], "short_code": pdf["short_code"],
             "original_url": pdf["original_url"], "timestamp": pdf["timestamp"],
-            "source": sources, "clicks": counts,
+            "source": np.where(is_db, DATABASE, CACHE), "clicks": counts,
         })
 
 

@@ -84,3 +84,18 @@ def test_hot_code_split_across_batches_keeps_state(spark):
         assert got == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_segment_jumps_match_click_by_click():
+    import numpy as np
+    from linkpulse.operators.expiry import _label_segment
+    rng = np.random.default_rng(7)
+    for trial in range(200):
+        n = int(rng.integers(0, 300))
+        times = np.sort(rng.uniform(0, 40000, n).round(1))
+        start = float(rng.choice([-np.inf, rng.uniform(-5000, 45000)]))
+        want = ref.label_sources([(i, "c", float(t)) for i, t in enumerate(times)],
+                                 {"c": None if start == -np.inf else start - 3600.0}, order="seq")
+        is_db, counts, _, _, _ = _label_segment(times, start, 3600.0, 0, 0)
+        got = {i: ("database" if is_db[i] else "cache", int(counts[i])) for i in range(n)}
+        assert got == want
