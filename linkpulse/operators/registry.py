@@ -56,25 +56,30 @@ def assign_link_ids(requests: DataFrame, urls: DataFrame) -> DataFrame:
 
 def allocate_codes(requests: DataFrame, urls: DataFrame, seed: str = DEFAULT_SEED,
                    length: int = 6, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """(seq, short_code): codes distinct from each other and from every registry code."""
+    """(seq, short_code): codes distinct from each other and from every registry code.
+
+    Each round draws a code per pending request, finds the drawn codes that
+    are already taken (a semi-join of the taken codes against the drawn
+    ones, whose small side a later round can broadcast), and keeps the
+    smallest seq of each free code.  The round's labelled rows are
+    checkpointed once; winners and losers are both read from it.
+    """
     checkpoint_dir(requests.sparkSession)
     taken = urls.select("short_code")
-    pending = requests.select("seq", F.lit(0).alias("attempt")).checkpoint()
+    pending = requests.select("seq", F.lit(0).alias("attempt"))
     rounds: list[DataFrame] = []
     for _ in range(max_rounds):
         cand = pending.withColumn("short_code", candidate_code(seed, F.col("seq"), F.col("attempt"), length))
-        first_in_round = cand.withColumn(
-            "_rank", F.row_number().over(Window.partitionBy("short_code").orderBy("seq")))
-        clashes = cand.join(taken, "short_code", "inner").select("seq")
-        winners = (first_in_round.where(F.col("_rank") == 1)
-                   .join(clashes, "seq", "left_anti")
-                   .select("seq", "short_code")
-                   .checkpoint())
+        clashing = (taken.join(cand.select("short_code"), "short_code", "left_semi")
+                    .distinct().withColumn("_taken", F.lit(True)))
+        first = F.row_number().over(Window.partitionBy("short_code").orderBy("seq")) == 1
+        labelled = (cand.join(clashing, "short_code", "left")
+                    .withColumn("_wins", first & F.col("_taken").isNull())
+                    .checkpoint())
+        winners = labelled.where("_wins").select("seq", "short_code")
         rounds.append(winners)
         taken = taken.unionByName(winners.select("short_code"))
-        pending = (cand.join(winners.select("seq"), "seq", "left_anti")
-                   .select("seq", (F.col("attempt") + 1).alias("attempt"))
-                   .checkpoint())
+        pending = labelled.where(~F.col("_wins")).select("seq", (F.col("attempt") + 1).alias("attempt"))
         if pending.isEmpty():
             break
     else:

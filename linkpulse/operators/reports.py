@@ -36,6 +36,11 @@ def top_links(events: DataFrame, k: int = 20) -> DataFrame:
                       "short_code", "original_url", "total_clicks", "first_click", "last_click")
 
 
+def preview(df: DataFrame, n: int = 20) -> None:
+    """Print the first n rows with cells untruncated, as the batch job's console preview."""
+    df.show(n, truncate=False)
+
+
 def cache_state(cache: DataFrame) -> DataFrame:
     """One row per code with a cache key: counter (0 if absent), cached URL and its TTL."""
     sep = F.instr(F.col("key"), ":")

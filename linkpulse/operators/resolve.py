@@ -40,6 +40,11 @@ def lookup_links(requests: DataFrame, urls: DataFrame) -> DataFrame:
             .select("short_code", "id", "original_url", "clicks", "created_at"))
 
 
+def find_link(urls: DataFrame, short_code: str) -> DataFrame:
+    """The link with exactly this code, or no row (codes are unique, so at most one)."""
+    return urls.where(F.col("short_code") == F.lit(short_code)).limit(1)
+
+
 def request_outcome_counts(requests: DataFrame, urls: DataFrame) -> DataFrame:
     """Requests per distinct code, and whether the code resolves."""
     counts = requests.groupBy("short_code").agg(F.count(F.lit(1)).alias("requests"))

@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from linkpulse import schemas
 
 
+def register_views(spark: SparkSession, tables_dir: str, names=None) -> list[str]:
+    """Bind each table under its own name as a temporary view, for SQL over the folder."""
+    names = list(names or schemas.TABLES)
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return names
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
