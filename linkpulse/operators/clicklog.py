@@ -31,8 +31,12 @@ def replayed_log_rows(events: DataFrame) -> DataFrame:
 
 
 def dedupe_replayed_log(events: DataFrame) -> DataFrame:
-    """The log with exactly one row per seq (copies are equal, so any one is kept)."""
-    return events.select("seq", "short_code", "original_url", "timestamp").dropDuplicates(["seq"])
+    """The log with exactly one row per seq.
+
+    Copies of a seq are equal in every column, so removing equal rows keeps
+    one per seq; it plans as a hash aggregate that drops copies map-side.
+    """
+    return events.select("seq", "short_code", "original_url", "timestamp").distinct()
 
 
 def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
