@@ -6,10 +6,12 @@ two clicks, even when everything else matches.
 
 Late clicks need, for each row, the largest time among earlier arrivals of
 the same code.  A plain running window would put a hot code's whole history
-in one task, so the scan is blocked: ``seq`` is cut into fixed ranges, the
-maximum of each (code, range) is aggregated first, a running maximum over
-those small block rows gives each block its prefix, and the running window
-then runs within (code, range) partitions of bounded size.
+in one task, so hot codes (more than 2^20 rows, found by a partial-aggregated
+count whose result is at most rows / 2^20 codes, small enough to broadcast)
+are blocked: ``seq`` is cut into fixed ranges, the maximum of each (code,
+range) is aggregated first, a running maximum over those block rows gives
+each block its prefix, and the running window then runs within (code, range)
+partitions of bounded size.  Every other code is a single block.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from linkpulse.functions.timefmt import epoch_to_timestamp, hours_active
 from linkpulse.operators.rollup import arrival_rollup, click_rollup
 
-# seq values per block of the blocked running maximum (2^20).
+# seq values per block of the blocked running maximum (2^20), and the row count above which a
+# code is cut into such blocks (2^20 rows).
 DEFAULT_BLOCK_SEQS = 1 << 20
+DEFAULT_HOT_ROWS = 1 << 20
 
 
 def replayed_log_rows(events: DataFrame) -> DataFrame:
@@ -39,39 +43,59 @@ def dedupe_replayed_log(events: DataFrame) -> DataFrame:
     return events.select("seq", "short_code", "original_url", "timestamp").distinct()
 
 
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keys with more than ``min_rows`` rows, flagged ``_hot``.
+
+    At most (rows / min_rows) keys qualify, so the result has a proven size
+    bound and may be broadcast.
+    """
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > min_rows).select(key, F.lit(True).alias("_hot")))
+
+
 def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
-              block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
+              block: int = DEFAULT_BLOCK_SEQS, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows (by ``order``) of the same ``key``.
 
-    Rows that tie on ``order`` see each other in an arbitrary order, which
-    is harmless for copies of one row.  See the module notes on blocking.
+    Keys with more than ``hot_rows`` rows are cut into ``order`` ranges of
+    ``block`` values (see the module notes); every other key takes a plain
+    running window.  Rows that tie on ``order`` see each
+    other in an arbitrary order, which is harmless for copies of one row.
     """
-    blk = F.expr(f"`{order}` div {int(block)}")
-    with_blk = df.withColumn("_blk", blk)
+    hot = F.broadcast(hot_keys(df, key, hot_rows))
+    flagged = df.join(hot, key, "left")
+    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    plain = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    cold_out = cold.withColumn(out, F.max(value).over(plain))
+
+    with_blk = (flagged.where(F.col("_hot")).drop("_hot")
+                .withColumn("_blk", F.expr(f"`{order}` div {int(block)}")))
     block_max = with_blk.groupBy(key, "_blk").agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     block_prefix = block_max.select(key, "_blk", F.max("_bmax").over(before).alias("_before_block"))
     within = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = with_blk.withColumn("_in_block", F.max(value).over(within))
-    return (scanned.join(block_prefix, [key, "_blk"], "inner")
-            .withColumn(out, F.greatest(F.col("_before_block"), F.col("_in_block")))
-            .drop("_blk", "_before_block", "_in_block"))
+    hot_out = (scanned.join(block_prefix, [key, "_blk"], "inner")
+               .withColumn(out, F.greatest(F.col("_before_block"), F.col("_in_block")))
+               .drop("_blk", "_before_block", "_in_block"))
+    return cold_out.unionByName(hot_out)
 
 
-def _late_rows(events: DataFrame, block: int) -> DataFrame:
+def _late_rows(events: DataFrame, block: int, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     timed = events.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull())
     scanned = prior_max(timed.select("seq", "short_code", "timestamp"), "short_code", "seq",
-                        "timestamp", "_prior", block)
+                        "timestamp", "_prior", block, hot_rows)
     return scanned.where(F.col("_prior") > F.col("timestamp"))
 
 
-def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
+def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS,
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Clicks that arrived after a later-timed click of the same code, with how far back they lie.
 
     Copies of a row share its time, so they never make each other late; the
     scan runs on the stored log and only the late rows are made unique.
     """
-    late = _late_rows(events, block)
+    late = _late_rows(events, block, hot_rows)
     return (late.select("seq", "short_code", "timestamp",
                         (F.col("_prior") - F.col("timestamp")).alias("lag_seconds"))
             .dropDuplicates(["seq"]))

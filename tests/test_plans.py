@@ -30,4 +30,15 @@ def test_scan_reads_only_needed_columns(spark, tables_dirs):
 
 def test_late_clicks_window_is_blocked(spark, tables_dirs):
     plan = _plan(jobs.late_clicks(spark, tables_dirs["sf0.01"]))
-    assert "_blk" in plan
+    assert "_blk" in plan and "BroadcastExchange" in plan
+
+
+def test_hot_code_blocks_give_the_same_late_clicks(spark, tables_dirs):
+    from linkpulse.operators import clicklog
+    events = read_table(spark, tables_dirs["odd"], "click_events")
+    plain = clicklog.late_clicks(events)
+    # Every code with more than 50 rows is cut into seq ranges of 64.
+    blocked = clicklog.late_clicks(events, block=64, hot_rows=50)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, blocked.collect()))
+    quality = {r[0]: r[1] for r in clicklog.click_log_quality(events, read_table(spark, tables_dirs["odd"], "urls"), block=64).collect()}
+    assert quality["late"] >= plain.count()
