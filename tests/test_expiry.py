@@ -8,7 +8,7 @@ import pytest
 from linkpulse.operators import expiry
 from linkpulse.plans import jobs
 
-from . import reference_impl as ref
+from . import brute_force as ref
 from .compare import spark_rows
 
 T0 = 1704067200.0
@@ -45,7 +45,7 @@ def test_click_exactly_at_expiry_is_database(spark):
     assert expiry.click_source(requests, urls).collect()[0]["source"] == "database"
 
 
-def _reference(tables_dir, order):
+def _sequential_feed(tables_dir, order):
     urls = pd.read_parquet(f"{tables_dir}/urls.parquet")
     req = pd.read_parquet(f"{tables_dir}/redirect_requests.parquet")
     created = {c: (None if pd.isna(t) else t.timestamp()) for c, t in zip(urls.short_code, urls.created_at)}
@@ -58,7 +58,7 @@ def _reference(tables_dir, order):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_feed_matches_sequential_rule(spark, tables_dirs, which):
     got = spark_rows(jobs.click_feed(spark, tables_dirs[which]))
-    want = sorted(_reference(tables_dirs[which], "time"))
+    want = sorted(_sequential_feed(tables_dirs[which], "time"))
     from .compare import rows_of
     assert got == rows_of(want)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkpulse.functions.events import decode_messages, encode_events
 from linkpulse.plans import jobs
 
-from . import reference_impl as ref
+from . import brute_force as ref
 from .compare import diff, rows_of, spark_rows
 
 # Made-up payloads covering every decoding rule.
@@ -69,6 +69,7 @@ def test_rejected_events_are_the_rejects(spark, tables_dirs, which):
 
 def test_encode_round_trip(spark, tables_dirs):
     events = spark.read.parquet(f"{tables_dirs['odd']}/click_events.parquet")
+    # Made-up rows: quotes, backslashes and non-ASCII text, NULLs, NaN and infinity.
     extra = spark.createDataFrame(
         [(10**9, "q\"\\é日", "https://x.test/ü?a=\"b\"", float("nan")),
          (10**9 + 1, None, None, None), (10**9 + 2, "z", "", float("inf"))],

@@ -13,6 +13,7 @@ from linkpulse.plans.registration import register_into
 
 from .compare import diff, rows_of, spark_rows
 
+# Made-up URLs covering each validation and normalization rule.
 CASES = [
     ("https://example.com/a?x=1#top", "https://example.com/a?x=1#top"),
     ("HTTP://Example.COM", "http://example.com/"),

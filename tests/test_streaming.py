@@ -13,7 +13,7 @@ from linkpulse.sources.tables import read_table_stream
 from linkpulse.streaming import ingest, requests as request_streams, rollup as rollup_streams
 from linkpulse.streaming.common import latest_per_key, read_batches, run_available, write_batch_partition
 
-from . import reference_impl as ref
+from . import brute_force as ref
 from .compare import diff, rows_of, spark_rows
 
 
