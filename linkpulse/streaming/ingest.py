@@ -9,7 +9,8 @@ Readers take committed batches only, so a stop between the raw rows and the
 rollup never shows half a batch, and a batch run again after a restart
 replaces its own partitions.  The per-code rollup is the fold of the
 committed partials, ordered by their ``seq`` bounds, so it does not depend
-on how the stream was cut into batches.
+on how the stream was cut into batches; ``compact_rollup`` folds them into
+a snapshot so that reads stay proportional to the number of codes.
 """
 
 from __future__ import annotations
@@ -67,16 +68,6 @@ def partial_rollup(kept: DataFrame) -> DataFrame:
         F.max_by("timestamp", "seq").alias("last_click")))
 
 
-def fold_partials(partials: DataFrame) -> DataFrame:
-    """The per-code arrival rollup from partial rollups of disjoint batches."""
-    return (partials.groupBy("short_code").agg(
-        F.sum("total_clicks").cast("long").alias("total_clicks"),
-        F.min_by("original_url", "first_seq").alias("original_url"),
-        F.min_by("first_click", "first_seq").alias("first_click"),
-        F.max_by("last_click", "last_seq").alias("last_click"))
-        .select(*ROLLUP_COLUMNS))
-
-
 @dataclass
 class IngestPaths:
     root: str
@@ -93,6 +84,10 @@ class IngestPaths:
     def rejects(self) -> str:
         return f"{self.root}/rejected_messages"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/rollup_snapshots"
+
     @property
     def commits(self) -> str:
         return f"{self.root}/_commits"
@@ -153,5 +148,46 @@ def stored_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return committed(spark, paths, paths.rejects, REJECT_SCHEMA).select(*REJECT_SCHEMA.fieldNames())
 
 
+def _latest_snapshot(spark: SparkSession, paths: IngestPaths) -> tuple[int, DataFrame | None]:
+    snapshots = read_batches(spark, paths.snapshots, PARTIAL_SCHEMA)
+    top = snapshots.agg(F.max("batch_id")).collect()[0][0]
+    if top is None:
+        return -1, None
+    return int(top), snapshots.where(F.col("batch_id") == top).drop("batch_id")
+
+
+def _folded_partials(spark: SparkSession, paths: IngestPaths) -> tuple[int, DataFrame]:
+    """Per-code partial rows covering every committed batch, and the last batch they cover."""
+    upto, snapshot = _latest_snapshot(spark, paths)
+    newer = committed(spark, paths, paths.partials, PARTIAL_SCHEMA).where(F.col("batch_id") > upto)
+    last = newer.agg(F.max("batch_id")).collect()[0][0]
+    rows = newer.drop("batch_id")
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    folded = rows.groupBy("short_code").agg(
+        F.sum("total_clicks").cast("long").alias("total_clicks"),
+        F.min("first_seq").alias("first_seq"),
+        F.min_by("original_url", "first_seq").alias("original_url"),
+        F.min_by("first_click", "first_seq").alias("first_click"),
+        F.max("last_seq").alias("last_seq"),
+        F.max_by("last_click", "last_seq").alias("last_click"))
+    return (upto if last is None else int(last)), folded.select(*PARTIAL_SCHEMA.fieldNames())
+
+
+def compact_rollup(spark: SparkSession, paths: IngestPaths) -> int:
+    """Fold the committed partial rollups into a snapshot; return the last batch it covers.
+
+    Readers then fold only the newest snapshot and the batches after it, so
+    reading the rollup costs the number of codes, not the number of batches.
+    Earlier snapshots and partials stay in place.
+    """
+    upto, folded = _folded_partials(spark, paths)
+    if upto >= 0:
+        write_batch_partition(folded, paths.snapshots, upto)
+    return upto
+
+
 def stored_rollup(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return fold_partials(committed(spark, paths, paths.partials, PARTIAL_SCHEMA))
+    """The per-code arrival rollup over every committed batch."""
+    _, folded = _folded_partials(spark, paths)
+    return folded.select(*ROLLUP_COLUMNS)

@@ -38,6 +38,7 @@ def test_ingest_across_batches_and_restart(spark, tables_dirs, tmp_path):
     paths = ingest.IngestPaths(str(tmp_path / "out"))
     stream = lambda: read_table_stream(spark, str(src), schemas.CLICK_MESSAGES, max_files_per_trigger=1)
     ingest.ingest(stream(), paths)
+    assert ingest.compact_rollup(spark, paths) == 1
     _split_files(spark, f"{d}/click_messages.parquet", str(src), 4, 2, 4)
     with pytest.raises(Exception, match="stopped after the raw rows"):
         ingest.ingest(stream(), paths, stop_after_raw_batch=3)
