@@ -190,11 +190,62 @@ def _domain_to_ascii(domain: str) -> str:
     return result
 
 
+def _ipv6(text: str) -> str:
+    """Parse the address inside brackets and serialize it as the standard does."""
+    head, sep, tail = text.partition("::")
+    if "::" in tail:
+        raise _Invalid("invalid_ipv6")
+
+    def pieces(part: str) -> list[int]:
+        if part == "":
+            return []
+        out: list[int] = []
+        items = part.split(":")
+        for i, item in enumerate(items):
+            if "." in item and i == len(items) - 1:
+                v4 = _ipv4(item) if re.fullmatch(r"[0-9.]+", item) else None
+                if v4 is None or len(item.split(".")) != 4:
+                    raise _Invalid("invalid_ipv6")
+                a, b, c, d = (int(x) for x in v4.split("."))
+                out += [a * 256 + b, c * 256 + d]
+            elif re.fullmatch(r"[0-9A-Fa-f]{1,4}", item):
+                out.append(int(item, 16))
+            else:
+                raise _Invalid("invalid_ipv6")
+        return out
+
+    left, right = pieces(head), pieces(tail)
+    if sep:
+        if len(left) + len(right) > 7:
+            raise _Invalid("invalid_ipv6")
+        address = left + [0] * (8 - len(left) - len(right)) + right
+    else:
+        address = left
+    if len(address) != 8:
+        raise _Invalid("invalid_ipv6")
+    best_start, best_len, i = -1, 1, 0
+    while i < 8:
+        if address[i] == 0:
+            j = i
+            while j < 8 and address[j] == 0:
+                j += 1
+            if j - i > best_len:
+                best_start, best_len = i, j - i
+            i = j
+        else:
+            i += 1
+    if best_start < 0:
+        return ":".join(f"{x:x}" for x in address)
+    before = ":".join(f"{x:x}" for x in address[:best_start])
+    after = ":".join(f"{x:x}" for x in address[best_start + best_len:])
+    return f"{before}::{after}"
+
+
 def _host(raw: str) -> str:
     if raw.startswith("["):
         if not raw.endswith("]"):
             raise _Invalid("invalid_host")
-        return raw.lower()
+        return f"[{_ipv6(raw[1:-1])}]"
     domain = _percent_decode(raw)
     ascii_domain = _domain_to_ascii(domain)
     if _ends_in_number(ascii_domain):

@@ -24,6 +24,12 @@ CASES = [
     ("http://example.com:8080", "http://example.com:8080/"),
     ("https://example.com?q='x'", "https://example.com/?q=%27x%27"),
     ("http:///x", "http://x/"),
+    ("http://[0:0:0:0:0:0:0:1]:8080/a", "http://[::1]:8080/a"),
+    ("https://[2001:DB8:0:0:1:0:0:1]/", "https://[2001:db8::1:0:0:1]/"),
+    ("http://[::ffff:192.168.0.1]/", "http://[::ffff:c0a8:1]/"),
+    ("http://[1::2::3]/", None),
+    ("http://0x7F.1/", "http://127.0.0.1/"),
+    ("http://user:pa ss@example.com/", "http://user:pa%20ss@example.com/"),
     ("ftp://example.com/", None),
     ("example.com", None),
     ("http://", None),
