@@ -276,12 +276,23 @@ def register_links(spark, tables_dir):
 
 # --- streams ----------------------------------------------------------------------------
 
+MAX_FILES_PER_TRIGGER_CONF = "linkpulse.stream.maxFilesPerTrigger"
+
+
+def _max_files(spark) -> int | None:
+    """Files per micro-batch; bounds each batch, and so each stateful group, on a large backlog."""
+    value = spark.conf.get(MAX_FILES_PER_TRIGGER_CONF, None)
+    return int(value) if value else None
+
+
 def _messages_stream(spark, tables_dir):
-    return read_table_stream(spark, table_path(tables_dir, "click_messages"), schemas.CLICK_MESSAGES)
+    return read_table_stream(spark, table_path(tables_dir, "click_messages"), schemas.CLICK_MESSAGES,
+                             _max_files(spark))
 
 
 def _requests_stream(spark, tables_dir):
-    return read_table_stream(spark, table_path(tables_dir, "redirect_requests"), schemas.REDIRECT_REQUESTS)
+    return read_table_stream(spark, table_path(tables_dir, "redirect_requests"), schemas.REDIRECT_REQUESTS,
+                             _max_files(spark))
 
 
 def stream_ingest(spark, tables_dir):
