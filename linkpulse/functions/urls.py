@@ -276,11 +276,12 @@ def parse_http_url(text: str | None) -> tuple[str | None, str | None]:
     """(serialization, None) for an accepted http(s) URL, else (None, reason)."""
     if text is None:
         return None, None
-    s = re.sub(r"[\t\n\r]", "", text.strip("".join(chr(i) for i in range(0x21))))
-    if s == "":
+    trimmed = text.strip("".join(chr(i) for i in range(0x21)))
+    if trimmed == "":
         return None, "empty"
-    if len(s) > MAX_URL_LENGTH:
+    if len(trimmed) > MAX_URL_LENGTH:
         return None, "too_long"
+    s = re.sub(r"[\t\n\r]", "", trimmed)
     m = _SCHEME.match(s)
     if not m:
         return None, "no_scheme"
