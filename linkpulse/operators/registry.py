@@ -7,7 +7,7 @@
   global window or sort is needed; the two scalars are scalar subqueries.
 * ``allocate_codes`` draws a seeded code per request and redraws only the
   losers of a clash, against the registry, against codes drawn earlier and
-  within the round.  Each round's survivors are checkpointed, which cuts the
+  within the round.  Each round's labelled rows are checkpointed, which cuts the
   lineage between rounds; the job fails if any request is left without a
   code after ``max_rounds``.
 """
