@@ -27,7 +27,7 @@ _NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NAN_TEXT = r"^(?i)[+-]?nan$"
 _POS_INF_TEXT = r"^(?i)\+?inf(inity)?$"
 _NEG_INF_TEXT = r"^(?i)-inf(inity)?$"
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def _numeric_text_to_double(text: Column) -> Column:
@@ -47,10 +47,12 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     messages get NULL fields.
     """
     text = F.col(value_col).cast("string")
-    staged = messages.withColumn(
-        "_v", F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.try_parse_json(text)))
+    body = F.btrim(text, F.lit(" \t\n\r"))
+    # Parsed text that starts with '{' and ends with '}' is one object with nothing after it.
+    framed = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
+    staged = messages.withColumn("_v", F.when(framed, F.try_parse_json(text)))
     staged = staged.withColumns({
-        "_is_object": F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)),
+        "_is_object": F.col("_v").isNotNull(),
         "_code_v": F.try_variant_get("_v", "$.short_code", "variant"),
         "_url_v": F.try_variant_get("_v", "$.original_url", "variant"),
         "_ts_v": F.try_variant_get("_v", "$.timestamp", "variant"),
@@ -66,7 +68,8 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         "_ts_absent": F.col("_ts_v").isNull() | F.coalesce(F.is_variant_null("_ts_v"), F.lit(False)),
     })
     staged = staged.withColumn(
-        "_ts", F.when(F.col("_ts_type").rlike(_NUMBER_TYPES), F.col("_ts_text").try_cast("double"))
+        "_ts", F.when(F.col("_ts_type").isin(*_NUMBER_TYPES) | F.col("_ts_type").startswith("DECIMAL"),
+                      F.col("_ts_text").try_cast("double"))
         .when(F.col("_ts_type") == F.lit("STRING"), _numeric_text_to_double(F.col("_ts_text"))))
     reason = (F.when(~F.col("_is_object"), F.lit(MALFORMED))
               .when(~F.col("_code_ok"), F.lit(MISSING_CODE))
