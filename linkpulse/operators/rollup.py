@@ -68,28 +68,31 @@ def rollup_upsert(state: DataFrame, new_events: DataFrame) -> DataFrame:
     one; its URL and first click stay.  A new code enters as
     ``arrival_rollup`` gives it.  Rows with a NULL code are left alone.
     Folding the new events in any split by ``seq`` gives the same state.
+
+    The stored state is usually far larger than a batch of new clicks, so
+    it is never shuffled for the merge: touched rows come from an inner
+    join with the batch's per-code delta, untouched rows from an anti-join
+    against the delta's codes, and new codes from the delta minus the
+    touched codes.  Adaptive execution broadcasts the delta when its
+    measured size allows and shuffles otherwise.
     """
     delta = (arrival_rollup(new_events)
-             .select(F.col("short_code").alias("_d_code"),
+             .select(F.col("short_code"),
                      F.col("original_url").alias("_d_url"),
                      F.col("total_clicks").alias("_d_total"),
                      F.col("first_click").alias("_d_first"),
-                     F.col("last_click").alias("_d_last"),
-                     F.lit(True).alias("_d")))
-    keyed = state.where(F.col("short_code").isNotNull()).withColumn("_s", F.lit(True))
-    merged = keyed.join(delta, keyed["short_code"] == delta["_d_code"], "full_outer")
-    in_state = F.col("_s").isNotNull()
-    in_delta = F.col("_d").isNotNull()
-    out = merged.select(
-        F.when(in_state, F.col("short_code")).otherwise(F.col("_d_code")).alias("short_code"),
-        F.when(in_state, F.col("original_url")).otherwise(F.col("_d_url")).alias("original_url"),
-        F.when(in_state & in_delta, F.col("total_clicks") + F.col("_d_total"))
-         .when(in_state, F.col("total_clicks")).otherwise(F.col("_d_total")).alias("total_clicks"),
-        F.when(in_state, F.col("first_click")).otherwise(F.col("_d_first")).alias("first_click"),
-        F.when(in_delta, F.col("_d_last")).otherwise(F.col("last_click")).alias("last_click"),
-    )
-    untouched = state.where(F.col("short_code").isNull()).select(*ROLLUP_COLUMNS)
-    return out.unionByName(untouched)
+                     F.col("last_click").alias("_d_last")))
+    touched = state.join(delta, "short_code", "inner")
+    updated = touched.select(
+        "short_code", "original_url",
+        (F.col("total_clicks") + F.col("_d_total")).alias("total_clicks"),
+        "first_click", F.col("_d_last").alias("last_click"))
+    untouched = state.join(delta.select("short_code"), "short_code", "left_anti").select(*ROLLUP_COLUMNS)
+    added = (delta.join(touched.select("short_code").distinct(), "short_code", "left_anti")
+             .select("short_code", F.col("_d_url").alias("original_url"),
+                     F.col("_d_total").alias("total_clicks"), F.col("_d_first").alias("first_click"),
+                     F.col("_d_last").alias("last_click")))
+    return untouched.unionByName(updated).unionByName(added)
 
 
 # Reference SQL (DuckDB) for the rollups, over tables registered under their own names.
