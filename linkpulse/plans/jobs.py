@@ -41,14 +41,17 @@ def resolve_clicks(spark, tables_dir):
 
 
 def unresolved_requests(spark, tables_dir):
+    """Redirect requests whose code matches no link: answered not-found, no click."""
     return resolve.unresolved_requests(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
 
 
 def lookup_links(spark, tables_dir):
+    """Registry rows of every distinct requested code that exists (bulk lookup)."""
     return resolve.lookup_links(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
 
 
 def request_outcome_counts(spark, tables_dir):
+    """Requests per distinct requested code, and whether the code resolves."""
     return resolve.request_outcome_counts(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
 
 
@@ -63,6 +66,7 @@ def publish_click_events(spark, tables_dir):
 # --- serving path, feed and counters ----------------------------------------------------
 
 def click_source(spark, tables_dir):
+    """Serving path (cache or database) of each resolved request under the one-hour cache expiry."""
     return expiry.click_source(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
 
 
@@ -75,60 +79,73 @@ def click_feed(spark, tables_dir):
 
 
 def click_counters(spark, tables_dir):
+    """Cache-path, database-path and total clicks per link, from the redirect requests."""
     return expiry.click_counters(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
 
 
 # --- registry, cache and reports --------------------------------------------------------
 
 def list_links(spark, tables_dir):
+    """Every link with its five fields and stored (database-path) click count."""
     return reports.list_links(_t(spark, tables_dir, "urls"))
 
 
 def link_stats(spark, tables_dir):
+    """Every link with the stats count: a positive cache counter, else the stored count."""
     return reports.link_stats(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "cache_entries"))
 
 
 def cache_state(spark, tables_dir):
+    """The key-value cache dump as one row per code: counter, cached URL and its TTL."""
     return reports.cache_state(_t(spark, tables_dir, "cache_entries"))
 
 
 def link_click_totals(spark, tables_dir):
+    """Listed, cache, stats and true total click counts per link, side by side."""
     return reports.link_click_totals(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "cache_entries"))
 
 
 def click_count_reconciliation(spark, tables_dir):
+    """Registry, cache, click-log and stored-rollup click counts per link, and whether log and rollup agree."""
     return reports.click_count_reconciliation(
         _t(spark, tables_dir, "urls"), _t(spark, tables_dir, "cache_entries"),
         _t(spark, tables_dir, "click_events"), _t(spark, tables_dir, "url_analytics"))
 
 
 def link_report(spark, tables_dir):
+    """Every link with its log clicks, first and last click and hours active, never-clicked links included."""
     return reports.link_report(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "click_events"))
 
 
 def never_clicked_links(spark, tables_dir):
+    """Links with no click in the click log."""
     return reports.never_clicked_links(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "click_events"))
 
 
 def orphan_clicks(spark, tables_dir):
+    """Click-log codes that no link has, with their click rows."""
     return reports.orphan_clicks(_t(spark, tables_dir, "click_events"), _t(spark, tables_dir, "urls"))
 
 
 def shared_urls(spark, tables_dir):
+    """URLs registered under more than one code."""
     return reports.shared_urls(_t(spark, tables_dir, "urls"))
 
 
 def registry_constraints(spark, tables_dir):
+    """Violations per declared registry constraint (not null, unique)."""
     return reports.registry_constraints(_t(spark, tables_dir, "urls"))
 
 
 def top_links(spark, tables_dir):
+    """The twenty most-clicked (code, URL) groups of the click log, ranked."""
     return reports.top_links(_t(spark, tables_dir, "click_events"))
 
 
 # --- rollups and summary ----------------------------------------------------------------
 
 def total_clicks(spark, tables_dir):
+    """Number of stored click rows."""
     return rollup.total_clicks(_t(spark, tables_dir, "click_events"))
 
 
@@ -139,10 +156,12 @@ def click_rollup(spark, tables_dir):
 
 
 def arrival_rollup(spark, tables_dir):
+    """Per-code rollup in arrival order, as the stream consumer keeps it."""
     return rollup.arrival_rollup(_t(spark, tables_dir, "click_events"))
 
 
 def event_time_rollup(spark, tables_dir):
+    """Per-code rollup by event time, so late clicks cannot make a span negative."""
     return rollup.event_time_rollup(_t(spark, tables_dir, "click_events"))
 
 
@@ -154,11 +173,13 @@ def rollup_upsert(spark, tables_dir):
 
 
 def click_summary(spark, tables_dir):
+    """The click summary from the stored rollup (active links), written as url_click_summary."""
     rows = summary.click_summary(_t(spark, tables_dir, "url_analytics"))
     return replace_table(rows, f"{new_run_dir(spark, 'click_summary')}/url_click_summary")
 
 
 def batch_refresh(spark, tables_dir):
+    """Full refresh: rollup from the whole click log, then the summary; the checks are logged and returned by the plan."""
     run = new_run_dir(spark, "batch_refresh")
     result = refresh.batch_refresh(_t(spark, tables_dir, "click_events"), f"{run}/url_analytics",
                                    f"{run}/url_click_summary")
@@ -166,6 +187,7 @@ def batch_refresh(spark, tables_dir):
 
 
 def incremental_refresh(spark, tables_dir):
+    """Fold the click log into the stored rollup, then rebuild the summary from the merged rollup."""
     run = new_run_dir(spark, "incremental_refresh")
     result = refresh.incremental_refresh(_t(spark, tables_dir, "url_analytics"),
                                          _t(spark, tables_dir, "click_events"),
@@ -174,56 +196,68 @@ def incremental_refresh(spark, tables_dir):
 
 
 def summary_checks(spark, tables_dir):
+    """Failures of the summary's three declared checks, over the summary built from the click log."""
     built = summary.summarize(rollup.click_rollup(_t(spark, tables_dir, "click_events")))
     return summary.summary_checks(built)
 
 
 def duplicate_codes(spark, tables_dir):
+    """Codes found in more than one summary row, with their row counts."""
     return summary.duplicate_codes(rollup.click_rollup(_t(spark, tables_dir, "click_events")))
 
 
 # --- click log faults -------------------------------------------------------------------
 
 def replayed_log_rows(spark, tables_dir):
+    """Arrival numbers stored more than once after consumer restarts, with their copy counts."""
     return clicklog.replayed_log_rows(_t(spark, tables_dir, "click_events"))
 
 
 def dedupe_replayed_log(spark, tables_dir):
+    """The click log with replayed copies removed, written as a new table."""
     rows = clicklog.dedupe_replayed_log(_t(spark, tables_dir, "click_events"))
     return replace_table(rows, f"{new_run_dir(spark, 'dedupe_replayed_log')}/click_events_deduplicated")
 
 
 def late_clicks(spark, tables_dir):
+    """Clicks that arrived after a later-timed click of the same link, with their lag."""
     return clicklog.late_clicks(_t(spark, tables_dir, "click_events"))
 
 
 def click_log_quality(spark, tables_dir):
+    """Rows per click-log fault: missing fields, unknown codes, replays and late rows."""
     return clicklog.click_log_quality(_t(spark, tables_dir, "click_events"), _t(spark, tables_dir, "urls"))
 
 
 def rollup_disagreement(spark, tables_dir):
+    """Codes where the batch rollup and the arrival-order rollup disagree."""
     return clicklog.rollup_disagreement(_t(spark, tables_dir, "click_events"))
 
 
 def negative_active_hours(spark, tables_dir):
+    """Codes whose arrival-order rollup ends before it starts."""
     return clicklog.negative_active_hours(_t(spark, tables_dir, "click_events"))
 
 
 def url_variants_per_code(spark, tables_dir):
+    """Codes stored with more than one URL value."""
     return clicklog.url_variants_per_code(_t(spark, tables_dir, "click_events"))
 
 
 def approx_top_links(spark, tables_dir):
+    """Most-clicked codes estimated in one pass with a frequent-items sketch."""
     return sketches.approx_top_links(_t(spark, tables_dir, "click_events"))
 
 
 def approx_clicked_links(spark, tables_dir):
+    """Distinct clicked codes estimated with a HyperLogLog sketch."""
     return sketches.approx_clicked_links(_t(spark, tables_dir, "click_events"))
 
 
 # --- click messages ---------------------------------------------------------------------
 
 def decode_events(spark, tables_dir):
+    """Every click message decoded into click fields, or a rejection reason."""
     return decode_messages(_t(spark, tables_dir, "click_messages"))
 
 
@@ -238,6 +272,7 @@ def rejected_events(spark, tables_dir):
 
 
 def encode_events(spark, tables_dir):
+    """Stored click rows encoded as JSON click messages."""
     return encode_rows(_t(spark, tables_dir, "click_events"))
 
 
@@ -254,14 +289,17 @@ def validate_urls(spark, tables_dir):
 
 
 def normalize_urls(spark, tables_dir):
+    """The stored form of every distinct requested URL string, or NULL if it is not a web URL."""
     return registry.normalize_urls(_t(spark, tables_dir, "link_requests"))
 
 
 def assign_link_ids(spark, tables_dir):
+    """New registry ids for the link requests: unique, above every id, rising with seq."""
     return registry.assign_link_ids(_t(spark, tables_dir, "link_requests"), _t(spark, tables_dir, "urls"))
 
 
 def allocate_codes(spark, tables_dir):
+    """A unique six-character code for every link request, redrawn on clashes."""
     return registry.allocate_codes(_t(spark, tables_dir, "link_requests"), _t(spark, tables_dir, "urls"))
 
 
@@ -296,6 +334,7 @@ def _requests_stream(spark, tables_dir):
 
 
 def stream_ingest(spark, tables_dir):
+    """Ingest the click topic: raw log, rollup and quarantine per committed batch; returns the raw log."""
     paths = ingest_stream.IngestPaths(new_run_dir(spark, "stream_ingest"))
     ingest_stream.ingest(_messages_stream(spark, tables_dir), paths)
     return ingest_stream.stored_clicks(spark, paths)
@@ -314,24 +353,28 @@ def stream_restart(spark, tables_dir):
 
 
 def stream_rejected_messages(spark, tables_dir):
+    """Quarantined messages of a click-topic ingestion."""
     paths = ingest_stream.IngestPaths(new_run_dir(spark, "stream_rejected_messages"))
     ingest_stream.ingest(_messages_stream(spark, tables_dir), paths)
     return ingest_stream.stored_rejects(spark, paths)
 
 
 def stream_rollup(spark, tables_dir):
+    """The per-code arrival rollup kept continuously over the click topic."""
     root = new_run_dir(spark, "stream_rollup")
     rollup_streams.run_rollup(_messages_stream(spark, tables_dir), root, rollup_streams.ARRIVAL)
     return rollup_streams.current_rollup(spark, root)
 
 
 def stream_late_events(spark, tables_dir):
+    """The per-code rollup over the click topic in event-time mode."""
     root = new_run_dir(spark, "stream_late_events")
     rollup_streams.run_rollup(_messages_stream(spark, tables_dir), root, rollup_streams.EVENT_TIME)
     return rollup_streams.current_rollup(spark, root)
 
 
 def stream_summary(spark, tables_dir):
+    """The click summary kept continuously from the streamed rollup."""
     root = new_run_dir(spark, "stream_summary")
     rollup_streams.run_rollup(_messages_stream(spark, tables_dir), root, rollup_streams.ARRIVAL)
     return rollup_streams.current_summary(spark, root)
@@ -347,6 +390,7 @@ def stream_resolve_clicks(spark, tables_dir):
 
 
 def stream_unresolved_requests(spark, tables_dir):
+    """Not-found requests split out of a redirect request stream."""
     run = new_run_dir(spark, "stream_unresolved_requests")
     rows = request_streams.unresolved_stream(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"))
     request_streams.append_to_folder(rows, f"{run}/unresolved_requests", f"{run}/_checkpoint")
@@ -354,6 +398,7 @@ def stream_unresolved_requests(spark, tables_dir):
 
 
 def stream_live_feed(spark, tables_dir):
+    """The live click feed over a redirect request stream, with per-code state."""
     run = new_run_dir(spark, "stream_live_feed")
     feed = request_streams.feed_stream(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"))
     request_streams.append_to_folder(feed, f"{run}/click_feed", f"{run}/_checkpoint")
@@ -361,10 +406,12 @@ def stream_live_feed(spark, tables_dir):
 
 
 def stream_click_source(spark, tables_dir):
+    """Serving path of each resolved request in a request stream."""
     return stream_live_feed(spark, tables_dir).select("seq", "short_code", "source")
 
 
 def stream_click_counters(spark, tables_dir):
+    """Per-link cache and database click counters kept over a request stream."""
     run = new_run_dir(spark, "stream_click_counters")
     counters = request_streams.counter_stream(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"))
     query = (counters.writeStream.outputMode("update")
