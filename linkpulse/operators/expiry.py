@@ -22,13 +22,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkpulse.operators.clicklog import hot_keys
 from linkpulse.operators.resolve import with_registry_times
 
 CACHE_SECONDS = 3600.0
+# Codes with more resolved requests than this (2^20) are cut into segments at click-free hours.
+DEFAULT_HOT_ROWS = 1 << 20
 CACHE = "cache"
 DATABASE = "database"
 
@@ -84,7 +87,10 @@ def _label_segment(times: np.ndarray, expiry: float, ttl: float,
 
 
 def _scan(batches, ttl: float):
-    """Scan code-sorted batches, carrying one code's state across batch edges."""
+    """Scan batches sorted by (code, segment, time, seq), carrying a segment's state across batch edges.
+
+    Each segment starts from its ``_entry`` expiry with both counters at 0.
+    """
     current = None
     expiry = -math.inf
     cache_clicks = db_clicks = 0
@@ -92,17 +98,20 @@ def _scan(batches, ttl: float):
         if pdf.empty:
             continue
         codes = pdf["short_code"].to_numpy()
+        segs = pdf["_seg"].to_numpy()
         times = pdf["timestamp"].to_numpy(dtype="float64", na_value=np.nan)
-        created = pdf["created_epoch"].to_numpy(dtype="float64", na_value=np.nan)
-        starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        entries = pdf["_entry"].to_numpy(dtype="float64", na_value=np.nan)
+        change = np.r_[True, (codes[1:] != codes[:-1]) | (segs[1:] != segs[:-1])]
+        starts = np.flatnonzero(change)
         ends = np.r_[starts[1:], len(codes)]
         is_db = np.zeros(len(codes), dtype=bool)
         counts = np.zeros(len(codes), dtype=np.int64)
         for a, b in zip(starts, ends):
-            if codes[a] != current:
-                current = codes[a]
-                c = created[a]
-                expiry = -math.inf if c != c else c + ttl
+            key = (codes[a], segs[a])
+            if key != current:
+                current = key
+                e = entries[a]
+                expiry = -math.inf if e != e else e
                 cache_clicks = db_clicks = 0
             seg_db, seg_counts, expiry, cache_clicks, db_clicks = _label_segment(
                 times[a:b], expiry, ttl, cache_clicks, db_clicks)
@@ -111,18 +120,88 @@ def _scan(batches, ttl: float):
         yield pd.DataFrame({
             "seq": pdf["seq"], "short_code": pdf["short_code"],
             "original_url": pdf["original_url"], "timestamp": pdf["timestamp"],
-            "source": np.where(is_db, DATABASE, CACHE), "clicks": counts,
+            "source": np.where(is_db, DATABASE, CACHE), "clicks": counts, "_seg": pdf["_seg"],
         })
 
 
+SCANNED = T.StructType(LABELLED.fields + [T.StructField("_seg", T.LongType())])
+
+
+def _scan_segments(clicks: DataFrame, ttl: float, num_partitions: int | None) -> DataFrame:
+    parts = [num_partitions] if num_partitions else []
+    ordered = (clicks.repartition(*parts, "short_code", "_seg")
+               .sortWithinPartitions("short_code", "_seg", "timestamp", "seq"))
+    return ordered.mapInPandas(lambda it: _scan(it, ttl), SCANNED)
+
+
+def _hot_segments(hot: DataFrame, ttl: float) -> DataFrame:
+    """Cut hot codes into independent segments at click-free hours.
+
+    Time is cut into ttl-long buckets.  The first click of a bucket whose
+    preceding bucket has no click lies more than ttl after the previous
+    click, so if it is also past the registration expiry it goes to the
+    database whatever came before: a new segment starts there, with no
+    cached copy.  The first segment of a code starts from the registration
+    expiry.  Segments are numbered by their first bucket.
+    """
+    t = F.col("timestamp")
+    # NULL times sort first and NaN last, as in the scan's order.
+    bucket = (F.when(t.isNull(), F.lit(-(1 << 62)))
+              .when(F.isnan(t), F.lit(1 << 62))
+              .otherwise(F.floor(t / F.lit(ttl))))
+    clicks = hot.withColumn("_bucket", bucket.cast("long"))
+    buckets = clicks.groupBy("short_code", "_bucket").agg(
+        F.min("timestamp").alias("_first_t"), F.max("created_epoch").alias("_created"))
+    by_bucket = Window.partitionBy("short_code").orderBy("_bucket")
+    opening = F.coalesce(F.col("_created") + F.lit(ttl), F.lit(-math.inf))
+    previous = F.lag("_bucket").over(by_bucket)
+    starts = (previous.isNull()
+              | ((F.col("_bucket") - previous > 1) & (F.col("_first_t") >= opening)))
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = buckets.withColumns({"_start": starts, "_opening": opening})
+    segs = marked.withColumn(
+        "_seg", F.last(F.when(F.col("_start"), F.col("_bucket")), ignorenulls=True).over(running))
+    first_seg = F.min("_bucket").over(Window.partitionBy("short_code"))
+    segment_map = segs.select(
+        "short_code", "_bucket", F.col("_seg").cast("long").alias("_seg"),
+        F.when(F.col("_seg") == first_seg, F.col("_opening")).otherwise(F.lit(-math.inf)).alias("_entry"))
+    return clicks.join(segment_map, ["short_code", "_bucket"], "inner").drop("_bucket")
+
+
+def _with_segment_offsets(scanned: DataFrame) -> DataFrame:
+    """Turn per-segment running counts into per-code running counts."""
+    totals = scanned.groupBy("short_code", "_seg").agg(
+        F.count_if(F.col("source") == CACHE).alias("_seg_cache"),
+        F.count_if(F.col("source") == DATABASE).alias("_seg_db"))
+    earlier = Window.partitionBy("short_code").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "short_code", "_seg",
+        F.coalesce(F.sum("_seg_cache").over(earlier), F.lit(0)).alias("_off_cache"),
+        F.coalesce(F.sum("_seg_db").over(earlier), F.lit(0)).alias("_off_db"))
+    joined = scanned.join(offsets, ["short_code", "_seg"], "inner")
+    clicks = F.col("clicks") + F.when(F.col("source") == CACHE, F.col("_off_cache")).otherwise(F.col("_off_db"))
+    return joined.withColumn("clicks", clicks.cast("long")).select(*LABELLED.fieldNames())
+
+
 def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | None = None,
-                  ttl: float = CACHE_SECONDS) -> DataFrame:
-    """Resolved requests with ``source`` and that path's running click count ``clicks``."""
+                  ttl: float = CACHE_SECONDS, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Resolved requests with ``source`` and that path's running click count ``clicks``.
+
+    Codes with more than ``hot_rows`` resolved requests (found by a
+    partial-aggregated count; at most rows / hot_rows codes, so the set is
+    broadcast) are cut into segments at click-free hours and scanned in
+    parallel; every other code is scanned whole by one task.
+    """
     clicks = with_registry_times(requests, urls)
-    parts = [num_partitions] if num_partitions else []
-    ordered = (clicks.repartition(*parts, "short_code")
-               .sortWithinPartitions("short_code", "timestamp", "seq"))
-    return ordered.mapInPandas(lambda it: _scan(it, ttl), LABELLED)
+    hot = F.broadcast(hot_keys(clicks, "short_code", hot_rows))
+    flagged = clicks.join(hot, "short_code", "left")
+    opening = F.coalesce(F.col("created_epoch") + F.lit(ttl), F.lit(-math.inf))
+    cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
+            .withColumns({"_seg": F.lit(0).cast("long"), "_entry": opening}))
+    cold_out = _scan_segments(cold, ttl, num_partitions).select(*LABELLED.fieldNames())
+    hot_clicks = _hot_segments(flagged.where(F.col("_hot")).drop("_hot"), ttl)
+    hot_out = _with_segment_offsets(_scan_segments(hot_clicks, ttl, num_partitions))
+    return cold_out.unionByName(hot_out)
 
 
 def click_source(requests: DataFrame, urls: DataFrame) -> DataFrame:

@@ -99,3 +99,38 @@ def test_segment_jumps_match_click_by_click():
         is_db, counts, _, _, _ = _label_segment(times, start, 3600.0, 0, 0)
         got = {i: ("database" if is_db[i] else "cache", int(counts[i])) for i in range(n)}
         assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_hot_code_segments_match_sequential_rule(spark, tables_dirs, which):
+    d = tables_dirs[which]
+    urls = spark.read.parquet(f"{d}/urls.parquet")
+    requests = spark.read.parquet(f"{d}/redirect_requests.parquet")
+    # Every code with more than 3 requests takes the segmented path.
+    labelled = expiry.label_sources(requests, urls, hot_rows=3)
+    got = {r["seq"]: (r["source"], r["clicks"]) for r in labelled.collect()}
+    upd = pd.read_parquet(f"{d}/urls.parquet")
+    req = pd.read_parquet(f"{d}/redirect_requests.parquet")
+    created = {c: (None if pd.isna(t) else t.timestamp()) for c, t in zip(upd.short_code, upd.created_at)}
+    known = req[req.short_code.isin(set(upd.short_code))]
+    want = ref.label_sources(zip(known.seq, known.short_code, known.timestamp), created, order="time")
+    assert got == {int(k): v for k, v in want.items()}
+
+
+def test_segments_with_quiet_hours_and_dense_bursts(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    rows, seq = [], 0
+    # Made-up traffic: bursts of clicks separated by quiet stretches of one to five hours.
+    t = T0 - 5000.0
+    for burst in range(40):
+        for _ in range(int(rng.integers(1, 60))):
+            t += float(rng.exponential(120.0))
+            rows.append((seq, "hot", round(t, 3)))
+            seq += 1
+        t += float(rng.uniform(3000, 18000))
+    urls = spark.createDataFrame([(1, "u", "hot", 0, pd.Timestamp(T0, unit="s").to_pydatetime())],
+                                 "id long, original_url string, short_code string, clicks long, created_at timestamp")
+    reqs = spark.createDataFrame(rows, "seq long, short_code string, timestamp double")
+    got = {r["seq"]: (r["source"], r["clicks"]) for r in expiry.label_sources(reqs, urls, hot_rows=10).collect()}
+    assert got == ref.label_sources(rows, {"hot": T0})
