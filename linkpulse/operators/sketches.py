@@ -24,8 +24,14 @@ DEFAULT_GROUPS = 64
 
 
 def approx_top_links(events: DataFrame, k: int = 20, max_items: int = DEFAULT_MAX_ITEMS,
-                     groups: int = DEFAULT_GROUPS) -> DataFrame:
-    """At most k codes with estimated clicks, ranked by estimate."""
+                     groups: int | None = None) -> DataFrame:
+    """At most k codes with estimated clicks, ranked by estimate.
+
+    ``groups`` defaults to the session's shuffle partitions, at least 64, so
+    the sketch merges spread over as many tasks as the shuffle has.
+    """
+    if groups is None:
+        groups = max(DEFAULT_GROUPS, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     codes = events.where(F.col("short_code").isNotNull()).select("short_code")
     per_group = (codes.groupBy(F.pmod(F.xxhash64("short_code"), F.lit(groups)).alias("_g"))
                  .agg(F.expr(f"approx_top_k(short_code, {int(k)}, {int(max_items)})").alias("_top")))
