@@ -31,7 +31,8 @@ def approx_top_links(events: DataFrame, k: int = 20, max_items: int = DEFAULT_MA
     the sketch merges spread over as many tasks as the shuffle has.
     """
     if groups is None:
-        groups = max(DEFAULT_GROUPS, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        configured = events.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_GROUPS))
+        groups = max(DEFAULT_GROUPS, int(configured) if configured.isdigit() else DEFAULT_GROUPS)
     codes = events.where(F.col("short_code").isNotNull()).select("short_code")
     per_group = (codes.groupBy(F.pmod(F.xxhash64("short_code"), F.lit(groups)).alias("_g"))
                  .agg(F.expr(f"approx_top_k(short_code, {int(k)}, {int(max_items)})").alias("_top")))
