@@ -126,11 +126,23 @@ def click_log_quality(events: DataFrame, urls: DataFrame, block: int = DEFAULT_B
 
 
 def _code_url_groups(events: DataFrame) -> DataFrame:
-    """Per code: distinct URL values (NULL and '' each one value), clicks, event-time bounds."""
-    return (click_rollup(events.where(F.col("short_code").isNotNull()))
-            .groupBy("short_code")
-            .agg(F.count(F.lit(1)).alias("groups"), F.sum("total_clicks").alias("clicks"),
-                 F.min("first_click").alias("batch_first"), F.max("last_click").alias("batch_last")))
+    """Per code, in one two-level aggregation: URL values, clicks, event-time and arrival bounds.
+
+    The first level groups by (code, URL) and keeps each group's earliest and
+    latest time and its first and last arrival with their seq; the second
+    folds those per code.  NULL and '' each count as one URL value.
+    """
+    per_url = (events.where(F.col("short_code").isNotNull())
+               .groupBy("short_code", "original_url")
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    F.min("timestamp").alias("_min_t"), F.max("timestamp").alias("_max_t"),
+                    F.min("seq").alias("_first_seq"), F.min_by("timestamp", "seq").alias("_first_t"),
+                    F.max("seq").alias("_last_seq"), F.max_by("timestamp", "seq").alias("_last_t")))
+    return (per_url.groupBy("short_code")
+            .agg(F.count(F.lit(1)).alias("groups"), F.sum("_n").alias("clicks"),
+                 F.min("_min_t").alias("batch_first"), F.max("_max_t").alias("batch_last"),
+                 F.min_by("_first_t", "_first_seq").alias("arrival_first"),
+                 F.max_by("_last_t", "_last_seq").alias("arrival_last")))
 
 
 def url_variants_per_code(events: DataFrame) -> DataFrame:
@@ -142,14 +154,10 @@ def url_variants_per_code(events: DataFrame) -> DataFrame:
 def rollup_disagreement(events: DataFrame) -> DataFrame:
     """Codes where the batch rollup and the arrival-order rollup disagree."""
     groups = _code_url_groups(events)
-    arrival = arrival_rollup(events).select(
-        "short_code", F.col("first_click").alias("arrival_first"),
-        F.col("last_click").alias("arrival_last"))
-    joined = groups.join(arrival, "short_code", "inner")
     differs = ((F.col("groups") > 1)
                | ~F.col("batch_first").eqNullSafe(F.col("arrival_first"))
                | ~F.col("batch_last").eqNullSafe(F.col("arrival_last")))
-    return joined.where(differs).select("short_code", "groups", "batch_first", "batch_last",
+    return groups.where(differs).select("short_code", "groups", "batch_first", "batch_last",
                                         "arrival_first", "arrival_last")
 
 

@@ -187,14 +187,14 @@ def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | No
                   ttl: float = CACHE_SECONDS, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Resolved requests with ``source`` and that path's running click count ``clicks``.
 
-    Codes with more than ``hot_rows`` resolved requests (found by a
-    partial-aggregated count; at most rows / hot_rows codes, so the set is
+    Codes with more than ``hot_rows`` requests (found by a partial-aggregated
+    count of the requests; at most rows / hot_rows codes, so the set is
     broadcast) are cut into segments at click-free hours and scanned in
     parallel; every other code is scanned whole by one task.
     """
-    clicks = with_registry_times(requests, urls)
-    hot = F.broadcast(hot_keys(clicks, "short_code", hot_rows))
-    flagged = clicks.join(hot, "short_code", "left")
+    requested = requests.select("seq", "short_code", "timestamp")
+    hot = F.broadcast(hot_keys(requested, "short_code", hot_rows))
+    flagged = with_registry_times(requested.join(hot, "short_code", "left"), urls)
     opening = F.coalesce(F.col("created_epoch") + F.lit(ttl), F.lit(-math.inf))
     cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
             .withColumns({"_seg": F.lit(0).cast("long"), "_entry": opening}))

@@ -54,13 +54,12 @@ def request_outcome_counts(requests: DataFrame, urls: DataFrame) -> DataFrame:
                     "requests"))
 
 
-def with_registry_times(clicks: DataFrame, urls: DataFrame) -> DataFrame:
-    """Resolved requests with the link's registration time as epoch seconds."""
+def with_registry_times(requests: DataFrame, urls: DataFrame) -> DataFrame:
+    """Resolved requests (all their columns) with the registry URL and registration time in epoch seconds."""
     created = urls.select(
         "short_code", "original_url",
         (F.unix_micros(F.col("created_at")) / F.lit(1e6)).alias("created_epoch"))
-    return (clicks.select("seq", "short_code", "timestamp")
-            .join(created, "short_code", "inner"))
+    return requests.join(created, "short_code", "inner")
 
 
 # Reference SQL (DuckDB).
