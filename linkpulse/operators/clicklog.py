@@ -103,19 +103,25 @@ def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS,
 
 def click_log_quality(events: DataFrame, urls: DataFrame, block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
     """Rows per fault check: null_code, null_url, empty_url, null_time, unknown_code, replayed, late."""
-    fields = events.agg(
-        F.count_if(F.col("short_code").isNull()).alias("null_code"),
-        F.count_if(F.col("original_url").isNull()).alias("null_url"),
-        F.count_if(F.col("original_url") == "").alias("empty_url"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_time"))
+    # One partial-aggregated pass per code gives the field checks (NULL codes are their own
+    # group) and, after an anti-join with the registry, the unknown codes.
+    per_code = events.groupBy("short_code").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("original_url").isNull()).alias("_null_url"),
+        F.count_if(F.col("original_url") == "").alias("_empty_url"),
+        F.count_if(F.col("timestamp").isNull()).alias("_null_time"))
+    fields = per_code.agg(
+        F.coalesce(F.sum(F.when(F.col("short_code").isNull(), F.col("_n"))), F.lit(0)).alias("null_code"),
+        F.coalesce(F.sum("_null_url"), F.lit(0)).alias("null_url"),
+        F.coalesce(F.sum("_empty_url"), F.lit(0)).alias("empty_url"),
+        F.coalesce(F.sum("_null_time"), F.lit(0)).alias("null_time"))
     field_rows = fields.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures"))
         for n in ["null_code", "null_url", "empty_url", "null_time"]
     ])).alias("c")).select("c.check_name", "c.failures")
-    per_code = (events.where(F.col("short_code").isNotNull())
-                .groupBy("short_code").agg(F.count(F.lit(1)).alias("n")))
-    unknown = (per_code.join(urls.select("short_code"), "short_code", "left_anti")
-               .agg(F.sum("n").alias("failures"))
+    unknown = (per_code.where(F.col("short_code").isNotNull())
+               .join(urls.select("short_code"), "short_code", "left_anti")
+               .agg(F.sum("_n").alias("failures"))
                .select(F.lit("unknown_code").alias("check_name"), "failures"))
     replayed = (replayed_log_rows(events).agg(F.sum(F.col("copies") - 1).alias("failures"))
                 .select(F.lit("replayed").alias("check_name"), "failures"))
