@@ -30,6 +30,22 @@ CASES = [
     ("http://[1::2::3]/", None),
     ("http://0x7F.1/", "http://127.0.0.1/"),
     ("http://user:pa ss@example.com/", "http://user:pa%20ss@example.com/"),
+    ("http://EXAMPLE.com:0080/%7Efoo", "http://example.com/%7Efoo"),
+    ("https://example.com/a/./b/../../c", "https://example.com/c"),
+    ("http://example.com/ä?ö#ü", "http://example.com/%C3%A4?%C3%B6#%C3%BC"),
+    ("http://exa%41mple.com/", "http://exaample.com/"),
+    ("HTTP://例子.测试/", "http://xn--fsqu00a.xn--0zwm56d/"),
+    ("http://example.com/a%2e%2E/b", "http://example.com/a%2e%2E/b"),
+    ("http://example.com\\a\\b", "http://example.com/a/b"),
+    ("http://example.com/?a=1&b=<x>", "http://example.com/?a=1&b=%3Cx%3E"),
+    ('http://example.com/#a"b', "http://example.com/#a%22b"),
+    ("http://example.com:/x", "http://example.com/x"),
+    ("http://:@example.com/", "http://example.com/"),
+    ("https://example.com./", "https://example.com./"),
+    ("http://0300.0250.0.1/", "http://192.168.0.1/"),
+    ("http://example.com/`{}", "http://example.com/%60%7B%7D"),
+    ("https://ex ample.com/", None),
+    ("http://1.2.3.256/", None),
     ("ftp://example.com/", None),
     ("example.com", None),
     ("http://", None),
