@@ -82,23 +82,24 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
 
 
 def _late_rows(events: DataFrame, block: int, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    timed = events.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull())
-    scanned = prior_max(timed.select("seq", "short_code", "timestamp"), "short_code", "seq",
-                        "timestamp", "_prior", block, hot_rows)
+    """Late rows, one per seq, with ``_prior``: the largest earlier time of the same code.
+
+    Copies of a seq are equal, so they are dropped first with a hash
+    distinct that combines them map-side; a seq stored a billion times is
+    then one row before any window sees it.
+    """
+    timed = (events.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull())
+             .select("seq", "short_code", "timestamp").distinct())
+    scanned = prior_max(timed, "short_code", "seq", "timestamp", "_prior", block, hot_rows)
     return scanned.where(F.col("_prior") > F.col("timestamp"))
 
 
 def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS,
                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Clicks that arrived after a later-timed click of the same code, with how far back they lie.
-
-    Copies of a row share its time, so they never make each other late; the
-    scan runs on the stored log and only the late rows are made unique.
-    """
+    """Clicks that arrived after a later-timed click of the same code, with how far back they lie."""
     late = _late_rows(events, block, hot_rows)
-    return (late.select("seq", "short_code", "timestamp",
-                        (F.col("_prior") - F.col("timestamp")).alias("lag_seconds"))
-            .dropDuplicates(["seq"]))
+    return late.select("seq", "short_code", "timestamp",
+                       (F.col("_prior") - F.col("timestamp")).alias("lag_seconds"))
 
 
 def click_log_quality(events: DataFrame, urls: DataFrame, block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
@@ -123,9 +124,12 @@ def click_log_quality(events: DataFrame, urls: DataFrame, block: int = DEFAULT_B
                .join(urls.select("short_code"), "short_code", "left_anti")
                .agg(F.sum("_n").alias("failures"))
                .select(F.lit("unknown_code").alias("check_name"), "failures"))
-    replayed = (replayed_log_rows(events).agg(F.sum(F.col("copies") - 1).alias("failures"))
+    copies = events.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
+    replayed = (copies.agg(F.sum(F.col("copies") - 1).alias("failures"))
                 .select(F.lit("replayed").alias("check_name"), "failures"))
-    late = (_late_rows(events, block).agg(F.count(F.lit(1)).alias("failures"))
+    # Late rows count every stored copy: the late seqs weighted by their copies.
+    late = (copies.join(_late_rows(events, block).select("seq"), "seq", "left_semi")
+            .agg(F.sum("copies").alias("failures"))
             .select(F.lit("late").alias("check_name"), "failures"))
     return (field_rows.unionByName(unknown).unionByName(replayed).unionByName(late)
             .select("check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))

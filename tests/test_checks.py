@@ -66,3 +66,14 @@ def test_cache_state_ignores_other_keys(spark):
     totals = {r["short_code"]: (r["listed_clicks"], r["cache_clicks"], r["stats_clicks"], r["total_clicks"])
               for r in reports.link_click_totals(urls, cache).collect()}
     assert totals == {"aaaaaa": (None, 7, 7, None), "bbbbbb": (4, 0, 4, 4)}
+
+
+def test_a_heavily_replayed_row_is_one_row_for_the_window(spark):
+    urls = spark.createDataFrame([(1, "u", "aaaaaa", 0, NOW)], URLS)
+    # Made-up log: one late click stored 3,000 times after repeated restarts.
+    rows = [(1, "aaaaaa", "u", 100.0)] + [(2, "aaaaaa", "u", 50.0)] * 3000 + [(3, "aaaaaa", "u", 150.0)]
+    events = spark.createDataFrame(rows, EVENTS)
+    late = clicklog.late_clicks(events).collect()
+    assert [(r["seq"], r["lag_seconds"]) for r in late] == [(2, 50.0)]
+    got = {r["check_name"]: r["failures"] for r in clicklog.click_log_quality(events, urls).collect()}
+    assert got["late"] == 3000 and got["replayed"] == 2999
