@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.timefmt import epoch_to_timestamp, hours_active
 from linkpulse.operators.rollup import arrival_rollup, click_rollup
+from linkpulse.session import checkpoint_dir
 
 # seq values per block of the blocked running maximum (2^20), and the row count above which a
 # code is cut into such blocks (2^20 rows).
@@ -59,13 +60,17 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
 
     Keys with more than ``hot_rows`` rows are cut into ``order`` ranges of
     ``block`` values (see the module notes); every other key takes a plain
-    running window.  Rows that tie on ``order`` see each
+    running window.  The hot set is checkpointed once; when it is empty the
+    blocked branch is left out.  Rows that tie on ``order`` see each
     other in an arbitrary order, which is harmless for copies of one row.
     """
-    hot = F.broadcast(hot_keys(df, key, hot_rows))
-    flagged = df.join(hot, key, "left")
-    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
     plain = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_dir(df.sparkSession)
+    hot = hot_keys(df, key, hot_rows).checkpoint()
+    if hot.isEmpty():
+        return df.withColumn(out, F.max(value).over(plain))
+    flagged = df.join(F.broadcast(hot), key, "left")
+    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
     cold_out = cold.withColumn(out, F.max(value).over(plain))
 
     with_blk = (flagged.where(F.col("_hot")).drop("_hot")

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from linkpulse.operators.clicklog import hot_keys
 from linkpulse.operators.resolve import with_registry_times
+from linkpulse.session import checkpoint_dir
 
 CACHE_SECONDS = 3600.0
 # Codes with more resolved requests than this (2^20) are cut into segments at click-free hours.
@@ -190,12 +191,18 @@ def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | No
     Codes with more than ``hot_rows`` requests (found by a partial-aggregated
     count of the requests; at most rows / hot_rows codes, so the set is
     broadcast) are cut into segments at click-free hours and scanned in
-    parallel; every other code is scanned whole by one task.
+    parallel; every other code is scanned whole by one task.  The hot set
+    is checkpointed once and, when empty, the segmented branch is left out.
     """
     requested = requests.select("seq", "short_code", "timestamp")
-    hot = F.broadcast(hot_keys(requested, "short_code", hot_rows))
-    flagged = with_registry_times(requested.join(hot, "short_code", "left"), urls)
     opening = F.coalesce(F.col("created_epoch") + F.lit(ttl), F.lit(-math.inf))
+    checkpoint_dir(requests.sparkSession)
+    hot = hot_keys(requested, "short_code", hot_rows).checkpoint()
+    if hot.isEmpty():
+        whole = with_registry_times(requested, urls).withColumns(
+            {"_seg": F.lit(0).cast("long"), "_entry": opening})
+        return _scan_segments(whole, ttl, num_partitions).select(*LABELLED.fieldNames())
+    flagged = with_registry_times(requested.join(F.broadcast(hot), "short_code", "left"), urls)
     cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
             .withColumns({"_seg": F.lit(0).cast("long"), "_entry": opening}))
     cold_out = _scan_segments(cold, ttl, num_partitions).select(*LABELLED.fieldNames())

@@ -28,8 +28,11 @@ def test_scan_reads_only_needed_columns(spark, tables_dirs):
     assert "IsNotNull(short_code)" in plan
 
 
-def test_late_clicks_window_is_blocked(spark, tables_dirs):
-    plan = _plan(jobs.late_clicks(spark, tables_dirs["sf0.01"]))
+def test_late_clicks_window_is_blocked_only_for_hot_codes(spark, tables_dirs):
+    from linkpulse.operators import clicklog
+    events = read_table(spark, tables_dirs["sf0.01"], "click_events")
+    assert "_blk" not in _plan(clicklog.late_clicks(events))
+    plan = _plan(clicklog.late_clicks(events, hot_rows=50))
     assert "_blk" in plan and "BroadcastExchange" in plan
 
 
