@@ -6,9 +6,9 @@
    the slots, so once every slot has a value, later ranks cannot change it.
 3. Nodes that share a band of slots are compared with one leader of the band, not
    with each other.  Links are confirmed on the whole shingle sets.
-4. Nodes that a band has not yet joined to the rest meet further leaders, and then
-   every node with which they share a rare enough shingle: a pair without one
-   cannot reach the similarity, so no link is lost and no group is paired off whole.
+4. Where the nodes of a band still belong to several groups, the smaller groups are
+   compared with all others in blocks of bounded size, so no link is lost and no
+   pair but a link is ever a row.
 5. Linked nodes form groups by repeated hooking to the smallest neighbour, a
    union-find spread over joins.
 """
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from linkpulse.llm.hashing import Words, mix
 BANDS, ROWS = 40, 6  # a pair of similarity 0.8 shares no band in 5 of a million cases
 SLOTS = 241  # a prime above BANDS * ROWS, so that steps through the slots never repeat
 CHUNK_BYTES = 1_000_000
+BLOCK_BYTES = 4_000_000  # of text that a block of a cluster holds
 _NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,43 +137,62 @@ def groups(links: DataFrame) -> DataFrame:
         links = cut_lineage(down.distinct())
 
 
-def _rooted(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current groups, and the members of the bands that still hold several of them."""
-    roots = groups(links)
-    members = (members.drop("root").join(roots, "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
-    split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                        F.min_by("node", F.xxhash64("node", "band")).alias("leader")).where("low <> high")
-    return roots, members.join(split.select("band", "leader"), "band")
+def _join_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` (node, root) with the roots that new links between their groups give."""
+    of = members.select("node", "root")
+    between = (links.join(of.toDF("u", "root_u"), "u").join(of.toDF("v", "root_v"), "v")
+               .selectExpr("root_u AS u", "root_v AS v"))
+    merged = groups(between).toDF("root", "new_root")
+    return cut_lineage(members.join(merged, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")))
 
 
-def _rare_pairs(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs from different groups that share one of their rarest shingles.
+def _compare_rest(members: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (u, v) between groups that still share a band.
 
-    Two sets that are similar enough differ in few shingles, so among the rarest
-    of each, one more than may differ, there is a common one.
+    Bands that overlap form a cluster.  Its texts outside the largest group are
+    compared with all its texts, a block of each at a time; only links leave the
+    blocks, and one for two groups is enough.
     """
-    nodes = members.select("node", "root").distinct()
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, chunk in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
-            shingles, owner = shingle_hashes(chunk, size)
-            n = np.bincount(owner, minlength=len(chunk))
-            at = pa.array(owner)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(at), batch.column("root").take(at), pa.array(n[owner]),
-                 pa.array(shingles.view(np.int64))], names=["node", "root", "n", "shingle"])
-
-    spelled = cut_lineage(texts.join(nodes, "node").select("node", "root", "text")
-                          .mapInArrow(spell, "node long, root long, n long, shingle long"))
-    held = spelled.groupBy("shingle").agg(F.count("*").alias("held"))
-    ranked = spelled.join(held, "shingle").selectExpr(
-        "*", "row_number() OVER (PARTITION BY node ORDER BY held, shingle) AS rarity")
-    rare = ranked.where(f"held > 1 AND rarity <= n - ceil(n * {percent} / 100) + 1")
-    other = rare.selectExpr("shingle", "node AS v", "root AS root_v", "n AS n_v")
-    return (rare.withColumnRenamed("node", "u").join(other, "shingle")
-            .where(f"u < v AND root <> root_v AND 100 * least(n, n_v) >= {percent} * greatest(n, n_v)")
-            .select("u", "v").distinct())
+    members = members.select("band", "leader", "node").join(roots, "node")
+    split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = cut_lineage(members.join(split.select("band"), "band"))
+    cluster = groups(unsettled.selectExpr("leader AS u", "node AS v")).toDF("node", "cluster")
+    rows = (unsettled.select("node", "root").distinct().join(cluster, "node", "left").join(texts, "node")
+            .select(F.coalesce("cluster", "node").alias("cluster"), "node", "root", "text"))
+    rows = cut_lineage(rows)
+    sizes = rows.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    largest = sizes.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("bytes").alias("total"),
+                                           F.max_by("bytes", F.struct("n", "root")).alias("main_bytes"))
+    blocks = largest.selectExpr("cluster", "main", f"total div {BLOCK_BYTES} + 1 AS all_blocks",
+                                f"(total - main_bytes) div {BLOCK_BYTES} + 1 AS rest_blocks")
+    rows = rows.join(blocks, "cluster")
+    asking = rows.where("root <> main").selectExpr(
+        "*", "true AS asks", "pmod(xxhash64(node), rest_blocks) AS i", "explode(sequence(0, all_blocks - 1)) AS j")
+    asked = rows.selectExpr(
+        "*", "false AS asks", "explode(sequence(0, rest_blocks - 1)) AS i", "pmod(xxhash64(node), all_blocks) AS j")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = rows[rows["asks"]].reset_index(), rows[~rows["asks"]].reset_index()
+        hashes, owner = shingle_hashes(list(x["text"]), size)
+        order = np.argsort(hashes)
+        hashes, owner, n_x = hashes[order], owner[order], np.bincount(owner, minlength=len(x))
+        links: dict[tuple[int, int], tuple[int, int]] = {}
+        for at in range(0, len(y), 50):
+            part = y.iloc[at: at + 50]
+            own, of = shingle_hashes(list(part["text"]), size)
+            low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
+            n = high - low
+            same = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+            common = np.bincount(np.repeat(of, n) * len(x) + owner[same], minlength=len(part) * len(x)).reshape(len(part), len(x))
+            union = np.bincount(of, minlength=len(part))[:, None] + n_x - common
+            for j, i in np.argwhere(100 * common >= percent * union):
+                pair = x["root"][i], part["root"].iloc[j]
+                if pair[0] != pair[1]:
+                    links.setdefault(pair, (x["node"][i], part["node"].iloc[j]))
+        return pd.DataFrame(list(links.values()), columns=["u", "v"], dtype="int64")
+
+    return (asking.union(asked).select("cluster", "i", "j", "node", "root", "text", "asks")
+            .groupBy("cluster", "i", "j").applyInPandas(compare, "u long, v long"))
 
 
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -196,19 +217,11 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = cut_lineage(docs.select(row_key().alias("row"), "text").join(wanted.hint("shuffle_hash"), "row")
                         .select("node", "text").dropDuplicates(["node"]))
 
-    def check(pairs: DataFrame) -> DataFrame:
-        return _confirm(pairs, texts, shingle_words, percent)
-
-    to_leader = F.col("leader").alias("u"), F.col("node").alias("v")
-    links = cut_lineage(check(members.where("node <> leader").select(*to_leader).distinct()))
-    _, left = _rooted(members.drop("leader"), links)
-    # A few leaders are enough here: whoever they miss is found by rare shingles.
-    more = left.where("node <> leader AND pmod(band, 8) = 0").join(
-        left.selectExpr("node AS leader", "root AS leader_root").distinct(), "leader").where("root <> leader_root")
-    links = cut_lineage(links.union(check(more.select(*to_leader).distinct())))
-    _, left = _rooted(members.drop("leader"), links)
-    links = links.union(check(_rare_pairs(left, texts, shingle_words, percent)))
-    grouped = nodes.select("node", "print", F.col("of.doc").alias("doc")).join(groups(links), "node", "left").withColumn(
+    to_leader = members.selectExpr("leader AS u", "node AS v").where("u <> v").distinct()
+    roots = _join_groups(members.selectExpr("node", "node AS root").distinct(),
+                         _confirm(to_leader, texts, shingle_words, percent))
+    roots = _join_groups(roots, _compare_rest(members, roots, texts, shingle_words, percent))
+    grouped = nodes.select("node", "print", F.col("of.doc").alias("doc")).join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     first = grouped.groupBy("root").agg(F.min("doc").alias("first"))
     return (rows.join(grouped.join(first, "root").select("print", "first"), "print", "left")
