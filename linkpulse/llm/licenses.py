@@ -108,7 +108,9 @@ _RULE = "array<struct<label:string,keyword:string,pattern:string,phrase:boolean,
 def rules() -> list[tuple[str, str, str, bool, float]]:
     """All rules in order of priority: label, keyword, pattern, whether a plain phrase, score."""
     plain = [(label, p.split()[0], p, True, 0.7) for label, p in PHRASES]
-    return plain + [(label, keyword, form.format(name), False, score)
+    inner = "(?: license)?"  # where the anchor stands inside the name, before the version
+    titles = [(label, keyword, name.replace(inner, " @license"), False, 1.0) for label, keyword, name in LICENSES if inner in name]
+    return plain + titles + [(label, keyword, form.format(name), False, score)
                     for form, score in FORMS for label, keyword, name in LICENSES]
 
 
