@@ -10,7 +10,7 @@ A payload must be strict UTF-8 JSON holding one object.  Its fields:
   converted; any other value is rejected with ``bad_timestamp``.
 
 Checks apply in the order malformed, missing_code, bad_timestamp.  Extra
-keys are ignored.  Everything runs as built-in expressions on the variant
+keys are ignored; a repeated key keeps its last value.  Everything runs as built-in expressions on the variant
 type, so decoding stays in generated JVM code.
 """
 
@@ -23,6 +23,8 @@ MALFORMED = "malformed"
 MISSING_CODE = "missing_code"
 BAD_TIMESTAMP = "bad_timestamp"
 
+#: Session setting under which a repeated key keeps its last value.
+LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 _NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NAN_TEXT = r"^(?i)[+-]?nan$"
 _POS_INF_TEXT = r"^(?i)\+?inf(inity)?$"
@@ -48,9 +50,15 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = F.col(value_col).cast("string")
     body = F.btrim(text, F.lit(" \t\n\r"))
-    # Parsed text that starts with '{' and ends with '}' is one object with nothing after it.
     framed = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
-    staged = messages.withColumn("_v", F.when(framed, F.try_parse_json(text)))
+    # The parser stops after the first value.  Inside a list and inside an object, whatever follows
+    # the payload breaks one of the two, or shows as a second element.
+    messages.sparkSession.conf.set(LAST_KEY_WINS, "true")
+    staged = messages.withColumn("_list", F.when(framed, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))))
+    single = (F.try_variant_get("_list", "$[1]", "variant").isNull()
+              & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    staged = staged.withColumn("_v", F.when(F.col("_list").isNotNull() & single,
+                                            F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
     staged = staged.withColumns({
         "_is_object": F.col("_v").isNotNull(),
         "_code_v": F.try_variant_get("_v", "$.short_code", "variant"),

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Epoch seconds beyond this magnitude (about 3 million years) do not fit a timestamp.
-_MAX_EPOCH = 1e14
+# A timestamp counts microseconds in 64 bits, so epoch seconds beyond this do not fit.
+_MAX_EPOCH = 9_223_372_036_853.0
 
 
-def _finite(c: Column) -> Column:
+def _fits(c: Column) -> Column:
     return c.between(-_MAX_EPOCH, _MAX_EPOCH)
 
 
@@ -24,14 +24,15 @@ def epoch_to_timestamp(c: Column) -> Column:
     """
     whole = F.floor(c)
     micros = whole * F.lit(1_000_000) + F.round((c - whole) * F.lit(1e6)).cast("long")
-    return F.when(_finite(c), F.timestamp_micros(micros))
+    return F.when(_fits(c), F.timestamp_micros(micros))
 
 
 def hours_active(first: Column, last: Column) -> Column:
     """(last - first) / 3600 as DECIMAL(10,2), rounded half away from zero.
 
     The double quotient is read through its shortest decimal form, so a span
-    of 3,618 s (1.005 hours) gives 1.01.  NULL or NaN times give NULL.
+    of 3,618 s (1.005 hours) gives 1.01.  NULL, NaN or infinite times and spans
+    too long for the type give NULL.
     """
     q = (last - first) / F.lit(3600.0)
-    return F.when(_finite(first) & _finite(last), q.try_cast(T.DecimalType(10, 2)))
+    return q.try_cast(T.DecimalType(10, 2))

@@ -17,8 +17,8 @@ its Arrow batches stay cheap.
 from __future__ import annotations
 
 import re
-import unicodedata
 
+import idna
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +28,20 @@ MAX_URL_LENGTH = 2083
 DEFAULT_PORTS = {"http": 80, "https": 443}
 
 # Leading and trailing C0 control characters and spaces are stripped, as the standard does.
-_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_PATH_CHARS = r"[A-Za-z0-9\-._~!$&'()*+,;=:@]"
+_EDGE = "".join(map(chr, range(0x21)))
+_PATH_CHARS = r"[A-Za-z0-9\-._~!$&'()*+,;=:@/]"
 _QUERY_CHARS = r"[A-Za-z0-9\-._~!$&()*+,;=:@/?%]"
 _FAST = (
     r"^([A-Za-z]+)://"                       # 1 scheme
-    r"([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*)"    # 2 host
+    r"([A-Za-z0-9-][A-Za-z0-9.-]*)"          # 2 host
     r"(?::([0-9]{1,5}))?"                     # 3 port
-    r"((?:/" + _PATH_CHARS + r"*)*)"          # 4 path
+    r"((?:/" + _PATH_CHARS + r"*)?)"          # 4 path
     r"(\?" + _QUERY_CHARS + r"*)?"            # 5 query, with its '?'
-    r"(#" + _QUERY_CHARS + r"*)?$"            # 6 fragment, with its '#'
+    r"(#" + _QUERY_CHARS + r"*)?\z"           # 6 fragment, with its '#'
 )
 # A host whose last label is a number is an IPv4 address under the standard.
-_NUMERIC_LAST_LABEL = r"(^|\.)([0-9]+|0[xX][0-9A-Fa-f]*)$"
+_NUMERIC_LAST_LABEL = r"(^|\.)([0-9]+|0[xX][0-9A-Fa-f]*)\z"
+_EMPTY_LABEL = r"\.(\.|\z)"
 _DOT_SEGMENT = r"(^|/)\.\.?(/|$)"
 
 
@@ -51,14 +52,16 @@ def with_normalized_url(df: DataFrame, url_col: str = "original_url", prefix: st
     expression runs once per row and the generated code stays small.
     """
     t = f"{prefix}_t"
-    staged = df.withColumn(t, F.regexp_replace(F.col(url_col), _EDGE, ""))
+    staged = df.withColumn(t, F.btrim(F.col(url_col), F.lit(_EDGE)))
+    # Each pattern group repeats single characters only, and overlong input never reaches it.
+    shaped = F.when(F.length(F.col(t)) <= MAX_URL_LENGTH, F.col(t))
     parts = {i: f"{prefix}_g{i}" for i in range(1, 7)}
-    staged = staged.withColumn(f"{prefix}_fast_shape", F.col(t).rlike(_FAST))
-    staged = staged.withColumns({name: F.regexp_extract(F.col(t), _FAST, i) for i, name in parts.items()})
+    staged = staged.withColumn(f"{prefix}_fast_shape", F.coalesce(shaped.rlike(_FAST), F.lit(False)))
+    staged = staged.withColumns({name: F.coalesce(F.regexp_extract(shaped, _FAST, i), F.lit("")) for i, name in parts.items()})
     scheme = F.lower(F.col(parts[1]))
     host = F.lower(F.col(parts[2]))
     fast = (F.col(f"{prefix}_fast_shape") & scheme.isin("http", "https")
-            & ~host.rlike(_NUMERIC_LAST_LABEL) & ~host.contains("xn--")
+            & ~host.rlike(_EMPTY_LABEL) & ~host.rlike(_NUMERIC_LAST_LABEL) & ~host.contains("xn--")
             & ~F.col(parts[4]).rlike(_DOT_SEGMENT))
     port = F.when(F.col(parts[3]) != "", F.col(parts[3]).cast("int"))
     default = F.when(scheme == "http", F.lit(80)).otherwise(F.lit(443))
@@ -141,10 +144,9 @@ def _ipv4_number(part: str) -> int:
         digits, base = part, 10
     if digits == "":
         return 0
-    try:
-        return int(digits, base)
-    except ValueError as exc:
-        raise _Invalid("invalid_ipv4") from exc
+    if not re.fullmatch({16: "[0-9A-Fa-f]+", 8: "[0-7]+", 10: "[0-9]+"}[base], digits):
+        raise _Invalid("invalid_ipv4")
+    return int(digits, base)
 
 
 def _ends_in_number(host: str) -> bool:
@@ -170,17 +172,28 @@ def _ipv4(host: str) -> str:
     return ".".join(str((value >> s) & 255) for s in (24, 16, 8, 0))
 
 
+def _checked_punycode(label: str) -> str:
+    """An encoded label, if it stands for a valid non-ASCII one."""
+    try:
+        plain = label[4:].encode("ascii").decode("punycode")
+        valid = not plain.isascii() and idna.uts46_remap(plain, std3_rules=False, transitional=False) == plain
+    except (UnicodeError, idna.IDNAError) as exc:
+        raise _Invalid("invalid_host") from exc
+    if not valid or plain.encode("punycode").decode("ascii") != label[4:]:
+        raise _Invalid("invalid_host")
+    return label
+
+
 def _domain_to_ascii(domain: str) -> str:
     try:
-        import idna
         mapped = idna.uts46_remap(domain, std3_rules=False, transitional=False)
-    except ImportError:
-        mapped = unicodedata.normalize("NFC", domain.lower())
-    except Exception as exc:
+    except idna.IDNAError as exc:
         raise _Invalid("invalid_host") from exc
     labels = []
     for label in mapped.split("."):
-        if label.isascii():
+        if label.lower().startswith("xn--"):
+            labels.append(_checked_punycode(label.lower()))
+        elif label.isascii():
             labels.append(label.lower())
         else:
             labels.append("xn--" + label.encode("punycode").decode("ascii"))

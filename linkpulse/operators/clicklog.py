@@ -69,7 +69,7 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
     hot = hot_keys(df, key, hot_rows).checkpoint()
     if hot.isEmpty():
         return df.withColumn(out, F.max(value).over(plain))
-    flagged = df.join(F.broadcast(hot), key, "left")
+    flagged = df.join(hot, key, "left")
     cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
     cold_out = cold.withColumn(out, F.max(value).over(plain))
 
@@ -91,9 +91,11 @@ def _late_rows(events: DataFrame, block: int, hot_rows: int = DEFAULT_HOT_ROWS)
 
     Copies of a seq are equal, so they are dropped first with a hash
     distinct that combines them map-side; a seq stored a billion times is
-    then one row before any window sees it.
+    then one row before any window sees it.  A NaN time is neither late nor
+    makes others late.
     """
-    timed = (events.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull())
+    timed = (events.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull()
+                          & ~F.isnan("timestamp"))
              .select("seq", "short_code", "timestamp").distinct())
     scanned = prior_max(timed, "short_code", "seq", "timestamp", "_prior", block, hot_rows)
     return scanned.where(F.col("_prior") > F.col("timestamp"))

@@ -146,10 +146,12 @@ def _hot_segments(hot: DataFrame, ttl: float) -> DataFrame:
     expiry.  Segments are numbered by their first bucket.
     """
     t = F.col("timestamp")
-    # NULL times sort first and NaN last, as in the scan's order.
-    bucket = (F.when(t.isNull(), F.lit(-(1 << 62)))
-              .when(F.isnan(t), F.lit(1 << 62))
-              .otherwise(F.floor(t / F.lit(ttl))))
+    # NULL times sort first and NaN last, as in the scan's order.  Infinite and very large times
+    # share an outermost bucket; differences of bucket numbers stay within a BIGINT.
+    edge = float(1 << 59)
+    bucket = (F.when(t.isNull(), F.lit(-(1 << 60)))
+              .when(F.isnan(t), F.lit(1 << 60))
+              .otherwise(F.floor(F.greatest(F.lit(-edge), F.least(F.lit(edge), t / F.lit(ttl))))))
     clicks = hot.withColumn("_bucket", bucket.cast("long"))
     buckets = clicks.groupBy("short_code", "_bucket").agg(
         F.min("timestamp").alias("_first_t"), F.max("created_epoch").alias("_created"))
@@ -189,8 +191,7 @@ def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | No
     """Resolved requests with ``source`` and that path's running click count ``clicks``.
 
     Codes with more than ``hot_rows`` requests (found by a partial-aggregated
-    count of the requests; at most rows / hot_rows codes, so the set is
-    broadcast) are cut into segments at click-free hours and scanned in
+    count of the requests) are cut into segments at click-free hours and scanned in
     parallel; every other code is scanned whole by one task.  The hot set
     is checkpointed once and, when empty, the segmented branch is left out.
     """
@@ -202,7 +203,7 @@ def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | No
         whole = with_registry_times(requested, urls).withColumns(
             {"_seg": F.lit(0).cast("long"), "_entry": opening})
         return _scan_segments(whole, ttl, num_partitions).select(*LABELLED.fieldNames())
-    flagged = with_registry_times(requested.join(F.broadcast(hot), "short_code", "left"), urls)
+    flagged = with_registry_times(requested.join(hot, "short_code", "left"), urls)
     cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
             .withColumns({"_seg": F.lit(0).cast("long"), "_entry": opening}))
     cold_out = _scan_segments(cold, ttl, num_partitions).select(*LABELLED.fieldNames())

@@ -8,13 +8,13 @@
 * ``allocate_codes`` draws a seeded code per request and redraws only the
   losers of a clash, against the registry, against codes drawn earlier and
   within the round.  Each round's labelled rows are checkpointed, which cuts the
-  lineage between rounds; the job fails if any request is left without a
-  code after ``max_rounds``.
+  lineage between rounds; the job fails only if fewer codes are free than
+  requests are left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.codes import candidate_code
@@ -22,7 +22,7 @@ from linkpulse.functions.urls import with_normalized_url
 from linkpulse.session import checkpoint_dir
 
 DEFAULT_SEED = "linkpulse"
-DEFAULT_MAX_ROUNDS = 16
+ALPHABET_SIZE = 62  # letters and digits
 
 
 class UnallocatedCodesError(RuntimeError):
@@ -49,13 +49,17 @@ def normalize_urls(requests: DataFrame) -> DataFrame:
 
 def assign_link_ids(requests: DataFrame, urls: DataFrame) -> DataFrame:
     """(seq, id): ids unique, above every registry id and rising with seq."""
+    return requests.select("seq", _link_id(requests, urls).alias("id"))
+
+
+def _link_id(requests: DataFrame, urls: DataFrame) -> Column:
     top = urls.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     first = requests.agg(F.min("seq")).scalar()
-    return requests.select("seq", (top + F.lit(1) + (F.col("seq") - first)).alias("id"))
+    return top + F.lit(1) + (F.col("seq") - first)
 
 
 def allocate_codes(requests: DataFrame, urls: DataFrame, seed: str = DEFAULT_SEED,
-                   length: int = 6, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                   length: int = 6) -> DataFrame:
     """(seq, short_code): codes distinct from each other and from every registry code.
 
     Each round draws a code per pending request, finds the drawn codes that
@@ -68,7 +72,7 @@ def allocate_codes(requests: DataFrame, urls: DataFrame, seed: str = DEFAULT_SEE
     taken = urls.select("short_code")
     pending = requests.select("seq", F.lit(0).alias("attempt"))
     rounds: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         cand = pending.withColumn("short_code", candidate_code(seed, F.col("seq"), F.col("attempt"), length))
         clashing = (taken.join(cand.select("short_code"), "short_code", "left_semi")
                     .distinct().withColumn("_taken", F.lit(True)))
@@ -82,15 +86,19 @@ def allocate_codes(requests: DataFrame, urls: DataFrame, seed: str = DEFAULT_SEE
         pending = labelled.where(~F.col("_wins")).select("seq", (F.col("attempt") + 1).alias("attempt"))
         if pending.isEmpty():
             break
-    else:
-        raise UnallocatedCodesError(
-            f"{pending.count()} requests still without a code after {max_rounds} rounds")
+        if winners.isEmpty() and _free_codes(taken, length) < (left := pending.count()):
+            raise UnallocatedCodesError(f"{left} requests are without a code, and fewer codes are free")
     result = rounds[0]
     for more in rounds[1:]:
         result = result.unionByName(more)
     return result
 
 
+def _free_codes(taken: DataFrame, length: int) -> int:
+    drawable = F.col("short_code").rlike(f"^[A-Za-z0-9]{{{length}}}\\z")
+    return ALPHABET_SIZE ** length - taken.where(drawable).distinct().count()
+
+
 def new_link_violations(new_links: DataFrame, registry: DataFrame) -> DataFrame:
     """Constraint failures the new rows would add: (check_name, failures).
 
@@ -134,9 +142,8 @@ def register_links(requests: DataFrame, urls: DataFrame, seed: str = DEFAULT_SEE
     accepted = judged.where(F.col("reject_reason").isNull())
     rejected = judged.where(F.col("reject_reason").isNotNull()).select(
         "seq", F.col("requested_url").alias("original_url"), "reject_reason")
-    ids = assign_link_ids(accepted, urls)
     codes = allocate_codes(accepted, urls, seed=seed, length=length)
-    new_links = (accepted.join(ids, "seq").join(codes, "seq")
+    new_links = (accepted.withColumn("id", _link_id(accepted, urls)).join(codes, "seq")
                  .select("seq", "id", "original_url", "short_code",
                          F.lit(0).cast("long").alias("clicks"),
                          F.col("requested_at").alias("created_at")))

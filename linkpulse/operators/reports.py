@@ -251,3 +251,62 @@ FROM (SELECT short_code, original_url, count(*) AS total_clicks,
 ORDER BY total_clicks DESC, short_code ASC NULLS FIRST, original_url ASC NULLS FIRST
 LIMIT 20
 """
+
+
+def site_report(urls: DataFrame, events: DataFrame) -> DataFrame:
+    """Per destination host: links, links with a click, and clicks.
+
+    The host is the part between ``://`` and the path, without user info and
+    port, ASCII letters in lower case.  Links without one share a NULL host.
+    Stored copies of a click (equal ``seq``) count once.
+    """
+    clicks = (events.where(F.col("short_code").isNotNull()).select("seq", "short_code").distinct()
+              .groupBy("short_code").agg(F.count(F.lit(1)).alias("n")))
+    authority = F.substring_index(F.regexp_extract("original_url", "://([^/?#]*)", 1), "@", -1)
+    host = F.translate(F.regexp_replace(authority, r":[0-9]*\z", ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return (urls.select("short_code", F.nullif(host, F.lit("")).alias("host")).join(clicks, "short_code", "left")
+            .groupBy("host").agg(F.count(F.lit(1)).alias("links"), F.count("n").alias("clicked_links"),
+                                 F.coalesce(F.sum("n"), F.lit(0)).alias("clicks")))
+
+
+SITE_REPORT_SQL = r"""
+WITH clicks AS (SELECT short_code, count(DISTINCT seq) AS n FROM click_events GROUP BY short_code),
+hosts AS (SELECT short_code, nullif(translate(regexp_replace(regexp_replace(
+    regexp_extract(original_url, '://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', ''),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host FROM urls)
+SELECT host, count(*) AS links, count(n) AS clicked_links, CAST(coalesce(sum(n), 0) AS BIGINT) AS clicks
+FROM hosts LEFT JOIN clicks USING (short_code) GROUP BY host
+"""
+
+WEEK_MICROS = 7 * 86_400 * 1_000_000
+
+
+def link_retention(urls: DataFrame, events: DataFrame) -> DataFrame:
+    """Per month of registration and week of age: links in the month, links clicked, and clicks.
+
+    Weeks are whole 7-day periods since registration; a click timed before it
+    falls into week 0.  Clicks without a finite time are left out, and stored
+    copies of a click count once.
+    """
+    born = urls.where(F.col("created_at").isNotNull()).select(
+        "short_code", F.trunc("created_at", "month").alias("month"), F.unix_micros("created_at").alias("born"))
+    clicks = (events.where(F.col("short_code").isNotNull() & (F.abs("timestamp") < float("inf")))
+              .select("seq", "short_code", "timestamp").distinct())
+    age = F.floor((F.col("timestamp") * 1e6 - F.col("born")) / WEEK_MICROS)
+    per_link = (clicks.join(born, "short_code").withColumn("week", F.greatest(F.lit(0), age).try_cast("int"))
+                .groupBy("month", "week", "short_code").agg(F.count(F.lit(1)).alias("n")))
+    per_week = per_link.groupBy("month", "week").agg(F.count(F.lit(1)).alias("active_links"), F.sum("n").alias("clicks"))
+    return (per_week.join(born.groupBy("month").agg(F.count(F.lit(1)).alias("links")), "month")
+            .select("month", "week", "links", "active_links", "clicks"))
+
+
+LINK_RETENTION_SQL = """
+WITH clicks AS (SELECT DISTINCT seq, short_code, timestamp FROM click_events WHERE abs(timestamp) < 'infinity'::DOUBLE),
+born AS (SELECT short_code, CAST(date_trunc('month', created_at) AS DATE) AS month, epoch_us(created_at) AS born
+         FROM urls WHERE created_at IS NOT NULL),
+aged AS (SELECT month, short_code, CAST(greatest(0, floor((timestamp * 1e6 - born) / 604800000000)) AS INT) AS week
+         FROM clicks JOIN born USING (short_code)),
+months AS (SELECT month, count(*) AS links FROM born GROUP BY month)
+SELECT month, week, any_value(links) AS links, count(DISTINCT short_code) AS active_links, count(*) AS clicks
+FROM aged JOIN months USING (month) GROUP BY month, week
+"""

@@ -37,27 +37,36 @@ def click_rollup(events: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_click")))
 
 
+def _by_code(events: DataFrame) -> DataFrame:
+    """Per code: clicks, first-arrival URL, times of first and last arrival, earliest and latest time.
+
+    Groups by code and URL first, so the aggregation over the log holds only
+    numbers beside its keys and stays a hash aggregate; URLs are compared in
+    the small second step.
+    """
+    t = F.when(~F.isnan("timestamp"), F.col("timestamp"))
+    per_url = (events.where(F.col("short_code").isNotNull())
+               .groupBy("short_code", "original_url")
+               .agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("low"), F.max(t).alias("high"),
+                    F.min("seq").alias("first_seq"), F.min_by("timestamp", "seq").alias("first_time"),
+                    F.max("seq").alias("last_seq"), F.max_by("timestamp", "seq").alias("last_time")))
+    return (per_url.groupBy("short_code")
+            .agg(F.sum("n").alias("total_clicks"), F.min_by("original_url", "first_seq").alias("original_url"),
+                 F.min_by("first_time", "first_seq").alias("first_arrival"),
+                 F.max_by("last_time", "last_seq").alias("last_arrival"),
+                 F.min("low").alias("earliest"), F.max("high").alias("latest")))
+
+
 def arrival_rollup(events: DataFrame) -> DataFrame:
     """Per code, in arrival order: clicks, first URL and time, last time."""
-    return (events.where(F.col("short_code").isNotNull())
-            .groupBy("short_code")
-            .agg(F.count(F.lit(1)).alias("total_clicks"),
-                 F.min_by("original_url", "seq").alias("original_url"),
-                 F.min_by("timestamp", "seq").alias("first_click"),
-                 F.max_by("timestamp", "seq").alias("last_click"))
-            .select(*ROLLUP_COLUMNS))
+    return _by_code(events).select("short_code", "original_url", "total_clicks",
+                                   F.col("first_arrival").alias("first_click"), F.col("last_arrival").alias("last_click"))
 
 
 def event_time_rollup(events: DataFrame) -> DataFrame:
     """Per code: clicks, earliest and latest time (NaN ignored), first-arrival URL."""
-    t = F.when(~F.isnan("timestamp"), F.col("timestamp"))
-    return (events.where(F.col("short_code").isNotNull())
-            .groupBy("short_code")
-            .agg(F.count(F.lit(1)).alias("total_clicks"),
-                 F.min_by("original_url", "seq").alias("original_url"),
-                 F.min(t).alias("first_click"),
-                 F.max(t).alias("last_click"))
-            .select(*ROLLUP_COLUMNS))
+    return _by_code(events).select("short_code", "original_url", "total_clicks",
+                                   F.col("earliest").alias("first_click"), F.col("latest").alias("last_click"))
 
 
 def rollup_upsert(state: DataFrame, new_events: DataFrame) -> DataFrame:

@@ -312,15 +312,28 @@ def register_links(spark, tables_dir):
     return result.new_links.select("seq", "id", "original_url", "short_code", "clicks", "created_at")
 
 
+def site_report(spark, tables_dir):
+    """Links and clicks of each destination site."""
+    return reports.site_report(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "click_events"))
+
+
+def link_retention(spark, tables_dir):
+    """Links still clicked in each week of their age, by month of registration."""
+    return reports.link_retention(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "click_events"))
+
+
 # --- streams ----------------------------------------------------------------------------
 
 MAX_FILES_PER_TRIGGER_CONF = "linkpulse.stream.maxFilesPerTrigger"
 
 
-def _max_files(spark) -> int | None:
+DEFAULT_MAX_FILES = 64
+
+
+def _max_files(spark) -> int:
     """Files per micro-batch; bounds each batch, and so each stateful group, on a large backlog."""
     value = spark.conf.get(MAX_FILES_PER_TRIGGER_CONF, None)
-    return int(value) if value else None
+    return int(value) if value else DEFAULT_MAX_FILES
 
 
 def _messages_stream(spark, tables_dir):

@@ -7,8 +7,6 @@ Catalyst can prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse import schemas
@@ -31,13 +29,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_source_path(path: str) -> str:
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whatever its scheme."""
+    sc = spark.sparkContext
+    return sc._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path for a file stream source over ``path``.
 
     A file stream source lists a folder.  A single file is named by a glob
     that matches only that file (its last character in brackets).
     """
-    if os.path.isfile(path):
+    if _file_system(spark, path).getFileStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -47,7 +51,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

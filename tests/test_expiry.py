@@ -134,3 +134,13 @@ def test_segments_with_quiet_hours_and_dense_bursts(spark):
     reqs = spark.createDataFrame(rows, "seq long, short_code string, timestamp double")
     got = {r["seq"]: (r["source"], r["clicks"]) for r in expiry.label_sources(reqs, urls, hot_rows=10).collect()}
     assert got == ref.label_sources(rows, {"hot": T0})
+
+
+def test_extreme_times_are_labelled_alike_with_and_without_segments(spark):
+    times = [float("-inf"), -1e300, 0.0, 1.0, 3599.0, 3600.5, 9e9, 9e12, 5e13, 1e300, float("inf"), float("inf"), float("nan"), None]
+    reqs = spark.createDataFrame([(i, "aaaaaa", t) for i, t in enumerate(times)], "seq long, short_code string, timestamp double")
+    urls = spark.createDataFrame([(1, "u", "aaaaaa", 0, None)],
+                                 "id long, original_url string, short_code string, clicks long, created_at timestamp")
+    whole = {r["seq"]: (r["source"], r["clicks"]) for r in expiry.label_sources(reqs, urls).collect()}
+    cut = {r["seq"]: (r["source"], r["clicks"]) for r in expiry.label_sources(reqs, urls, hot_rows=3).collect()}
+    assert whole == cut

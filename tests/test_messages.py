@@ -35,6 +35,14 @@ PAYLOADS = [
     ("42", (None, None, None, "malformed")),
     ("", (None, None, None, "malformed")),
     ('{"short_code":"a"} trailing', (None, None, None, "malformed")),
+    ('{"short_code":"a"}{"short_code":"b"}', (None, None, None, "malformed")),
+    ('{"short_code":"a"},{"short_code":"b"}', (None, None, None, "malformed")),
+    ('{"short_code":"a"} }', (None, None, None, "malformed")),
+    ('{"short_code":"a"}],[{}', (None, None, None, "malformed")),
+    ('{"short_code":"a"}},{"v":{}', (None, None, None, "malformed")),
+    ('{"short_code":"a","x":1,"x":2,"timestamp":1}', ("a", "", 1.0, None)),
+    ('{"short_code":"a","short_code":"b","timestamp":1}', ("b", "", 1.0, None)),
+    ('{"short_code":"a","timestamp":5e13}', ("a", "", 5e13, None)),
 ]
 
 

@@ -41,6 +41,8 @@ CASES = {
     "shared_urls": reports.SHARED_URLS_SQL,
     "registry_constraints": reports.REGISTRY_CONSTRAINTS_SQL,
     "top_links": reports.TOP_LINKS_SQL,
+    "site_report": reports.SITE_REPORT_SQL,
+    "link_retention": reports.LINK_RETENTION_SQL,
     "replayed_log_rows": clicklog.REPLAYED_LOG_ROWS_SQL,
     "dedupe_replayed_log": clicklog.DEDUPE_REPLAYED_LOG_SQL,
     "late_clicks": clicklog.LATE_CLICKS_SQL,

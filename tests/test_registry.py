@@ -57,6 +57,14 @@ CASES = [
     ("", None),
     (None, None),
     ("https://example.com/" + "a" * 2064, None),
+    ("https://example.com/" + "a/" * 100_000, None),
+    ("https://" + "a." * 100_000 + "com/", None),
+    ("https://example.com/" + "a/" * 1_000, "https://example.com/" + "a/" * 1_000),
+    ("http://example.com/x\u0085", "http://example.com/x%C2%85"),
+    ("http://1_0.0.0.1/", None),
+    ("http://+1.0.0.1/", None),
+    ("http://xn--a/", None),
+    ("http://XN--bcher-kva.example/", "http://xn--bcher-kva.example/"),
 ]
 
 
@@ -117,7 +125,7 @@ def test_allocation_fails_when_codes_run_out(spark):
     reqs = spark.range(70).select(F.col("id").alias("seq"))
     empty = spark.createDataFrame([], "id long, original_url string, short_code string, clicks long, created_at timestamp")
     with pytest.raises(registry.UnallocatedCodesError):
-        registry.allocate_codes(reqs, empty, seed="s", length=1, max_rounds=5)
+        registry.allocate_codes(reqs, empty, seed="s", length=1)
 
 
 def test_ids_rise_with_seq(spark, tables_dirs):

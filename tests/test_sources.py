@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from linkpulse.operators import reports, resolve
 from linkpulse.plans import jobs
-from linkpulse.sources.tables import read_table, register_views
+from linkpulse.sources.messages import arrival_number
+from linkpulse.sources.tables import read_table, register_views, stream_source_path
 
 from .compare import spark_rows
 
@@ -28,3 +29,16 @@ def test_preview_prints_top_links(spark, tables_dirs, capsys):
     out = capsys.readouterr().out
     assert out.count("\n") >= 20 and "..." not in out.split("\n")[3]
     assert len(spark_rows(reports.top_links(events))) == 20
+
+
+def test_arrival_numbers_are_unique_and_rise_within_a_partition(spark):
+    topic = spark.createDataFrame([(p, o) for p in (0, 1, 2) for o in (0, 1, 2, 10**9)], "partition int, offset long")
+    rows = [tuple(r) for r in topic.select("partition", "offset", arrival_number(topic["partition"], topic["offset"])).collect()]
+    assert len({n for _, _, n in rows}) == len(rows)
+    for p in (0, 1, 2):
+        numbers = [n for q, _, n in sorted(rows) if q == p]
+        assert numbers == sorted(numbers)
+
+
+def test_stream_over_a_file_named_by_uri(spark, tables_dirs):
+    assert stream_source_path(spark, f"file:{tables_dirs['odd']}/urls.parquet").endswith("[t]")
