@@ -16,7 +16,7 @@ PIECE = regex.compile(
 #: Outside these ranges, Unicode versions disagree on what is a letter.
 UNSETTLED = re.compile("[^\x00-՗ -⁯぀-ヿ一-鿿가-힣]")
 #: Pieces whose result a worker remembers before it starts afresh.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 300_000
 
 
 def byte_symbols() -> dict[int, str]:

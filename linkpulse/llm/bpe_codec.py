@@ -8,7 +8,6 @@ every listed place at once and listing the pairs that each merge creates.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from itertools import chain
 
 import numpy as np
@@ -20,50 +19,115 @@ from linkpulse.llm.bpe import CACHE_PIECES, ByteBPE, pieces
 from linkpulse.llm.common import text_chunks
 
 
-def merge_pieces(new: list[str], model: ByteBPE) -> list[list[int]]:
-    """Token ids of each distinct piece, all merged together through one pair index."""
-    merges, byte_ids = model.id_merges, model.byte_ids
-    ids: list[int] = []
-    starts = [0]
-    for piece in new:
-        ids += [byte_ids[b] for b in piece.encode()]
-        ids.append(-1)  # no pair crosses the end of a piece
-        starts.append(len(ids))
-    n = len(ids)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    places: dict[int, list[int]] = defaultdict(list)
-    pair_of: dict[int, tuple[int, int, int]] = {}
-
-    def note(i: int, j: int) -> int | None:
-        """List the pair at (i, j); its rank if no place was listed for it yet."""
-        if (found := merges.get((ids[i], ids[j]))) is None:
-            return None
-        rank, merged = found
-        fresh = rank not in places
-        places[rank].append(i)
-        if fresh:
-            pair_of[rank] = (ids[i], ids[j], merged)
-        return rank if fresh else None
-
-    for i in range(n - 1):
-        note(i, i + 1)
-    active = list(places)
-    heapq.heapify(active)
+#: Bytes of text whose new pieces a task merges together.
+CHUNK_BYTES = 4_000_000
+
+
+class PairRanks:
+    """Merge rank and merged token of pairs of token ids, looked up for whole arrays."""
+
+    def __init__(self, model: ByteBPE):
+        pairs = sorted((a << 32 | b, rank, merged) for (a, b), (rank, merged) in model.id_merges.items())
+        self.pairs, self.ranks, self.merged = (np.array(x, dtype=np.int64) for x in zip(*pairs))
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the pairs that can merge, and their entries here."""
+        wanted = left.astype(np.int64) << 32 | right
+        k = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        at = np.flatnonzero((self.pairs[k] == wanted) & (left >= 0) & (right >= 0))
+        return at, k[at]
+
+
+def merge_pieces(new: list[str], model: ByteBPE, table: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all distinct pieces in a row, and the number of ids of each."""
+    data = [p.encode() for p in new]
+    ends = np.cumsum([len(p) + 1 for p in data])  # every piece ends in a mark that no pair crosses
+    ids = np.append(np.array(model.byte_ids, dtype=np.int32), np.int32(-1))[
+        np.frombuffer(b"\xff".join([*data, b""]), dtype=np.uint8)]
+    ids[ends - 1] = -1
+    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    places: dict[int, list[np.ndarray]] = {}
+    active: list[tuple[int, int]] = []
+
+    def note(starts: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """List the places of mergeable pairs under their ranks."""
+        at, entry = table(left, right)
+        if not len(at):
+            return
+        order = np.argsort(entry, kind="stable")
+        at, entry = starts[at[order]], entry[order]
+        cuts = np.flatnonzero(np.diff(entry)) + 1
+        for e, where in zip(entry[np.append(0, cuts)].tolist(), np.split(at, cuts)):
+            if e not in places:
+                places[e] = []
+                heapq.heappush(active, (int(table.ranks[e]), e))
+            places[e].append(where)
+
+    note(np.arange(len(ids) - 1), ids[:-1], ids[1:])
     while active:
-        rank = heapq.heappop(active)
-        left, right, merged = pair_of[rank]
-        for i in sorted(places.pop(rank)):
-            j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
-                continue  # a merge to the left has taken this symbol
-            k, h = after[j], before[i]
-            ids[i], ids[j] = merged, -2
-            after[i] = k
-            before[k] = i  # every piece ends in a mark, so k exists
-            for x, y in ((h, i), (i, k)):
-                if x >= 0 and (r := note(x, y)) is not None:
-                    heapq.heappush(active, r)
-    return [[t for t in ids[a:b - 1] if t != -2] for a, b in zip(starts, starts[1:])]
+        entry = heapq.heappop(active)[1]
+        left, right = divmod(int(table.pairs[entry]), 1 << 32)
+        i = np.unique(np.concatenate(places.pop(entry)))
+        i = i[ids[i] == left]
+        i = i[ids[after[i]] == right]  # an earlier merge may have taken either symbol
+        if left == right:  # in a run of equal symbols, every other pair merges
+            i = _every_other(i, after)
+        ids[i], ids[after[i]] = table.merged[entry], -2
+        after[i] = after[after[i]]
+        before[after[i]] = i
+        behind = before[i]
+        behind = behind[behind >= 0]
+        starts = np.concatenate([behind, i])
+        note(starts, ids[starts], ids[after[starts]])
+    alive = ids != -2
+    counts = np.diff(np.concatenate([[0], np.cumsum(alive)[ends - 1]])) - 1
+    return ids[ids >= 0], counts
+
+
+def _every_other(i: np.ndarray, after: np.ndarray) -> np.ndarray:
+    kept, taken = [], -1
+    for start, end in zip(i.tolist(), after[i].tolist()):
+        if start != taken:
+            kept.append(start)
+            taken = end
+    return np.array(kept, dtype=np.int64)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that begin at ``starts``, one after the other."""
+    shift = starts - (np.cumsum(counts) - counts)
+    return values[np.repeat(shift, counts) + np.arange(counts.sum())]
+
+
+class PieceIds:
+    """Token ids of the pieces met so far, in one array."""
+
+    def __init__(self, model: ByteBPE):
+        self.model, self.table = model, PairRanks(model)
+        self.reset()
+
+    def reset(self) -> None:
+        special = self.model.special
+        self.number = {(t,): k for k, t in enumerate(special)}  # apart from a plain piece of the same text
+        self.ids = np.array(list(special.values()), dtype=np.int32)
+        self.counts = np.ones(len(special), dtype=np.int64)
+        self.starts = np.arange(len(special))
+
+    def encode(self, rows: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the rows of pieces, and the number of ids of each row."""
+        if len(self.number) > CACHE_PIECES:
+            self.reset()
+        new = list({p for row in rows for p in row if p not in self.number})
+        if new:
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            ids, counts = merge_pieces(new, self.model, self.table)
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
+            self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+        sizes = [len(row) for row in rows]
+        which = np.fromiter(map(self.number.__getitem__, chain.from_iterable(rows)), np.int64, sum(sizes))
+        counts = self.counts[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)]
+        return gather(self.ids, self.starts[which], counts), np.diff(np.concatenate([[0], ends]))
 
 
 def _with(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
@@ -79,22 +143,13 @@ def encode(docs: DataFrame, model: ByteBPE, text_col: str = "text", ids_col: str
     docs = docs.drop(ids_col)
 
     def run(batches):
-        known: dict[str, list[int]] = {}
-        for batch, texts in text_chunks(batches, text_col):
-            rows = [[(t, True) if special else (pieces(t), False) for t, special in model.segments(text or "")]
-                    for text in texts]
-            if len(known) > CACHE_PIECES:
-                known.clear()
-            new = list({p for row in rows for part, special in row if not special for p in part if p not in known})
-            known.update(zip(new, merge_pieces(new, model)))
-            values, ends = [], [0]
-            for row in rows:
-                ids = list(chain.from_iterable(
-                    [model.special[part]] if special else chain.from_iterable(map(known.__getitem__, part))
-                    for part, special in row))
-                values.append(np.array(ids, dtype=np.int32))
-                ends.append(ends[-1] + len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
+        known = PieceIds(model)
+        for batch, texts in text_chunks(batches, text_col, CHUNK_BYTES):
+            ids, counts = known.encode([
+                [p for part, special in model.segments(text or "") for p in ([(part,)] if special else pieces(part))]
+                for text in texts])
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, ids_col])
 
     return docs.mapInArrow(run, _with(docs, ids_col, T.ArrayType(T.IntegerType())))
@@ -108,11 +163,15 @@ def decode(docs: DataFrame, model: ByteBPE, ids_col: str = "token_ids", text_col
     docs = docs.drop(text_col)
 
     def run(batches):
-        table = model.token_bytes
+        tokens = [model.token_bytes.get(i, b"") for i in range(max(model.token_bytes) + 1)]
+        table = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        counts = np.array([len(t) for t in tokens])
+        starts = np.cumsum(counts) - counts
         for batch in batches:
-            ids = batch.column(ids_col)
-            texts = [b"".join(map(table.__getitem__, row.values.to_pylist() if row.is_valid else ()))
-                     .decode("utf-8", "replace") for row in ids]
+            texts = []
+            for row in batch.column(ids_col):
+                ids = row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int64)
+                texts.append(gather(table, starts[ids], counts[ids]).tobytes().decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, text_col])
 
