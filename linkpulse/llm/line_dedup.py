@@ -19,6 +19,16 @@ _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Non-ASCII letters that have a lower case; a line without them can be lower-cased as a whole.
+_OTHER_UPPER = r"[[\p{IsUppercase}\p{Lt}]&&[^\x00-\x7F]]"
+
+
+def _fold(line: Column) -> Column:
+    """The line with A to Z in lower case and all other characters as they are."""
+    plain = (F.char_length(line) == F.octet_length(line)) | ~F.rlike(line, F.lit(_OTHER_UPPER))
+    return F.when(plain, F.lower(line)).otherwise(F.translate(line, _UPPER, _LOWER))
+
+
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
@@ -34,10 +44,10 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id rank last and count as one document.
     """
     docs = id_and_text(docs, id_col, text_col)
-    key = F.translate(F.btrim("line", F.lit(_SPACE)), _UPPER, _LOWER)
     lines = (docs.select(row_key().alias("row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
                          F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
-             .select("row", "doc", "pos", key.alias("line")).where(F.char_length("line") >= min_chars)
+             .select("row", "doc", "pos", F.btrim("line", F.lit(_SPACE)).alias("line"))
+             .where(F.char_length("line") >= min_chars).withColumn("line", _fold(F.col("line")))
              .select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), "doc", "pos", "row"))
     runs = lines.repartitionByRange("h", "g", "doc").sortWithinPartitions("h", "g", "doc", "pos")
     first = (runs.groupBy("h", "g").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
