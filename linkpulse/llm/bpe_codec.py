@@ -20,7 +20,7 @@ from linkpulse.llm.common import text_chunks
 
 
 #: Bytes of text whose new pieces a task merges together.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 
 class PairRanks:
