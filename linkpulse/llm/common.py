@@ -16,6 +16,7 @@ from linkpulse.sources.tables import table_path
 CHUNK_BYTES = 4_000_000
 #: Order value of a missing document id: after every real one.
 NO_ID = 2**63 - 1
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -37,9 +38,19 @@ def row_key() -> Column:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared checkpoint folder, where it outlives lost executors."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Store ``df`` in the shared checkpoint folder, where it outlives lost executors.
+
+    The shuffle files it was made from are not needed after that and go at once,
+    so a job of many steps takes the disk of its largest step only.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting on when it is made
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], text_col: str = "text",
