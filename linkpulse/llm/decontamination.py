@@ -1,14 +1,16 @@
 """Benchmark items found in training texts, also in edited form.
 
-Three-word seeds of each item are counted in the whole corpus, and the rarer
-half of them is looked up in every text.  Where a seed occurs, a Smith-Waterman
-alignment of the item with the surrounding words gives the score.
+A Smith-Waterman alignment of an item with the words of a text gives the score.
+Only places that can reach the wanted score are aligned: a match of ``n`` words
+with score ``s`` has ``2 s - n - 1`` pairs of neighbouring words of the item at
+least, within ``3 n - 2 s`` words of the text, because each edit costs half a
+word and splits one run of equal words.  Where that leaves no pair, as for very
+short items, ``s`` single words are asked for.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from linkpulse.llm.common import id_and_text, text_chunks
 from linkpulse.llm.hashing import Words, mix
 
-SEED_WORDS = 3
-LEAST_SEEDS = 8
+LEAST_WORDS = 3  # of an item; shorter ones are in every other text
+COMMON = 100  # items that may share a seed before it is set aside where matches can spare it
 #: Bytes of benchmark text that every task holds at once; more text takes more passes over the corpus.
 BLOCK_BYTES = 8_000_000
 CHUNK_BYTES = 1_000_000
@@ -28,16 +30,12 @@ GAP, MISMATCH = 0.5, -0.5
 _IS_WORD = np.array([b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 for b in range(256)])
 
 
-def word_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every seed that lies within one text."""
-    n = len(words.hash) - SEED_WORDS + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    h = words.hash[:n].copy()
-    for k in range(1, SEED_WORDS):
-        h = mix(h * np.uint64(3) + words.hash[k: n + k])
-    at = np.flatnonzero(words.text[:n] == words.text[SEED_WORDS - 1:])
-    return h[at], at
+def word_seeds(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every run of one or two words that lies within one text."""
+    if size == 1:
+        return words.hash, np.arange(len(words.hash))
+    at = np.flatnonzero(words.text[:-1] == words.text[1:])
+    return mix(words.hash[at] * np.uint64(3) + words.hash[at + 1]), at
 
 
 def lower_words(texts: list[str | None]) -> Words:
@@ -77,90 +75,110 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+class Seeds:
+    """The seeds of some items, and how many of them each match has at least."""
+
+    def __init__(self, words: Words, size: int, needed: np.ndarray):
+        """``needed`` is 0 for the items to leave out."""
+        self.size = size
+        seeds, at = word_seeds(words, size)
+        own = needed[words.text[at]] > 0
+        order = np.lexsort((words.text[at][own], seeds[own]))
+        seeds, items = seeds[own][order], words.text[at][own][order]
+        new = np.ones(len(seeds), dtype=bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (items[1:] != items[:-1])
+        times = np.diff(np.append(np.flatnonzero(new), len(seeds)))
+        seeds, items = seeds[new], items[new]
+        kept, self.needed = self._set_aside(seeds, items, times, needed)
+        self.hash, self.item = seeds[kept], items[kept]
+
+    @staticmethod
+    def _set_aside(seeds: np.ndarray, items: np.ndarray, times: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which seeds to look up, and how many of those a match still has.
+
+        An item gives up common seeds only while every match keeps another one.
+        """
+        _, which, shared = np.unique(seeds, return_inverse=True, return_counts=True)
+        order = np.lexsort((-shared[which], items))
+        total = np.cumsum(times[order])
+        first = np.searchsorted(items[order], items[order])
+        given_up = total - (total - times[order])[first]
+        gone = order[(shared[which][order] > COMMON) & (given_up < needed[items[order]])]
+        kept = np.ones(len(seeds), dtype=bool)
+        kept[gone] = False
+        return kept, needed - np.bincount(items[gone], times[gone], len(needed)).astype(np.int64)
+
+    def places(self, words: Words, lookup: Lookup, reach: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text number, item, first word, end) of each stretch that has enough seeds of an item close together."""
+        seeds, at = word_seeds(words, self.size)
+        hits, _ = lookup(seeds)
+        low, high = (np.searchsorted(self.hash, seeds[hits], side=side) for side in ("left", "right"))
+        n = high - low
+        item = self.item[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
+        order = np.argsort(item, kind="stable")
+        item, word = item[order], np.repeat(at[hits], n)[order]
+        a = np.arange(len(item))
+        b = a + self.needed[item] - 1  # the last of just enough seeds from a on
+        a, b = a[b < len(item)], b[b < len(item)]
+        near = (item[a] == item[b]) & (words.text[word[a]] == words.text[word[b]]) & (word[b] + self.size - word[a] <= reach[item[a]])
+        a, b = a[near], b[near]
+        item, text = item[a], words.text[word[a]]
+        first = np.maximum(word[b] + self.size - reach[item], words.first[text])
+        end = np.minimum(word[a] + reach[item], words.first[text + 1])
+        new = np.ones(len(a), dtype=bool)
+        new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (first[1:] >= end[:-1])
+        last = np.append(np.flatnonzero(new)[1:], len(a)) - 1 if len(a) else new
+        yield from zip(text[new].tolist(), item[new].tolist(), first[new].tolist(), end[last].tolist())
+
+
 class Benchmark:
     """Items with their word hashes and the seeds to look for."""
 
-    def __init__(self, rows: list[tuple[int, str]]):
-        self.ids = [i for i, _ in rows]
+    def __init__(self, rows: list[tuple[int, str]], min_score: float):
+        self.ids, self.min_score = [i for i, _ in rows], min_score
         words = lower_words([t for _, t in rows])
         self.words = [words.hash[a:b] for a, b in zip(words.first, words.first[1:])]
-        seeds, at = word_seeds(words)
-        item = words.text[at]
-        self.seeds = [(int(h), int(i), int(a - words.first[i])) for h, a, i in zip(seeds, at, item)]
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds, LEAST_SEEDS at least."""
-        own: dict[int, list] = {}
-        for seed in self.seeds:
-            own.setdefault(seed[1], []).append(seed)
-        self.seeds = [s for seeds in own.values()
-                      for s in sorted(seeds, key=lambda s: (counts.get(s[0], 0), s[2]))[:max(LEAST_SEEDS, len(seeds) // 2)]]
-
-    def lookup(self) -> Lookup:
-        return Lookup(np.array([h for h, _, _ in self.seeds], dtype=np.uint64))
-
-    def matches(self, texts: list[str | None], lookup: Lookup, places: dict[int, list[tuple[int, int]]],
-                min_score: float) -> Iterator[tuple[int, int, float, int]]:
+        n = np.diff(words.first)
+        self.least = np.maximum(np.ceil(min_score * n - 1e-6), 1).astype(np.int64)  # equal words of a match
+        self.reach = np.floor(3 * n - 2 * min_score * n + 1e-6).astype(np.int64)  # words of a text that a match spans
+        pairs = np.ceil(2 * min_score * n - n - 1 - 1e-6).astype(np.int64)
+        self.seeds = [Seeds(words, 2, np.where(n >= LEAST_WORDS, np.maximum(pairs, 0), 0)),
+                      Seeds(words, 1, np.where((n >= LEAST_WORDS) & (pairs < 1), self.least, 0))]
+        self.seeds = [s for s in self.seeds if len(s.hash)]
+
+    def lookups(self) -> list[Lookup]:
+        return [Lookup(s.hash) for s in self.seeds]
+
+    def matches(self, texts: list[str | None], lookups: list[Lookup]) -> Iterator[tuple[int, int, float, int]]:
         """(text number, item id, score, last word) of each item that a text holds, best place only."""
         words = lower_words(texts)
-        seeds, at = word_seeds(words)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        tried: set[tuple[int, int, int]] = set()
-        for hit, k in zip(*lookup(seeds)):
-            word = int(at[hit])
-            text = int(words.text[word])
-            first, last = int(words.first[text]), int(words.first[text + 1])
-            for item, offset in places[int(lookup.wanted[k])]:
-                own = self.words[item]
-                slack = max(4, len(own) // 4)
-                window = (text, item, (word - offset) // slack)
-                if window in tried:
-                    continue
-                tried.add(window)
-                a = max(first, window[2] * slack - slack)
-                passage = words.hash[a: min(last, a + len(own) + 3 * slack)]
-                common = sum((Counter(own.tolist()) & Counter(passage.tolist())).values())
-                if common < min_score * len(own):
+        for seeds, lookup in zip(self.seeds, lookups):
+            for text, item, first, end in seeds.places(words, lookup, self.reach):
+                own, passage = self.words[item], words.hash[first:end]
+                equal = np.concatenate([[0], np.cumsum(np.isin(passage, own))])
+                width = min(self.reach[item], len(passage))
+                if (equal[width:] - equal[: len(equal) - width]).max() < self.least[item]:
                     continue  # no alignment can reach the score
-                score, end = align(own, passage)
+                score, last = align(own, passage)
                 score /= len(own)
-                if score >= min_score and score > best.get((text, item), (0.0, 0))[0]:
-                    best[text, item] = (score, a + end - first)
-        for (text, item), (score, end) in sorted(best.items()):
-            yield text, self.ids[item], score, end
-
+                if score >= self.min_score and score > best.get((text, item), (0.0, 0))[0]:
+                    best[text, item] = (score, first + last - int(words.first[text]))
+        for (text, item), (score, last) in sorted(best.items()):
+            yield text, self.ids[item], score, last
 
-def seed_places(benchmark: Benchmark) -> dict[int, list[tuple[int, int]]]:
-    places: dict[int, list[tuple[int, int]]] = {}
-    for h, item, offset in benchmark.seeds:
-        places.setdefault(h, []).append((item, offset))
-    return places
 
-
-def _benchmarks(docs: DataFrame, text_col: str, items: DataFrame, item_col: str, item_text_col: str) -> Iterator[Benchmark]:
-    """The items in blocks of bounded size, each with its rare seeds."""
+def _benchmarks(items: DataFrame, item_col: str, item_text_col: str, min_score: float) -> Iterator[Benchmark]:
+    """The items in blocks of bounded size."""
     items = items.select(items[item_col].cast("long").alias("item_id"), items[item_text_col].alias("text")).where(
         "item_id IS NOT NULL AND text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES)
-    texts = docs.select(docs[text_col].cast("string").alias("text"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        benchmark = Benchmark(sorted((r["item_id"], r["text"]) for r in rows))
-        if not benchmark.seeds:
-            continue
-        lookup = benchmark.lookup()
-
-        def count(batches, lookup=lookup):
-            total = np.zeros(len(lookup.wanted), dtype=np.int64)
-            for _, chunk in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
-                total += np.bincount(lookup(word_seeds(lower_words(chunk))[0])[1], minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], names=["seed", "n"])
-
-        counted = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-        benchmark.keep_rare({int(lookup.wanted[r["seed"]]): r["n"] for r in counted})
-        yield benchmark
+        benchmark = Benchmark(sorted((r["item_id"], r["text"]) for r in rows), min_score)
+        if benchmark.seeds:
+            yield benchmark
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -168,20 +186,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """``doc_id, item_id, score, last_word`` for each item that a document holds.
 
     The score is 1 for a verbatim copy; each changed, added or missing word
-    costs part of it.  Texts or items that are null or shorter than a seed match
+    costs part of it.  Null texts and items of fewer than three words match
     nothing.  Without items the result is empty.
     """
     texts = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, item_id long, score double, last_word long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for benchmark in _benchmarks(docs, text_col, items, item_col, item_text_col):
+    for benchmark in _benchmarks(items, item_col, item_text_col, min_score):
 
         def search(batches, benchmark=benchmark):
-            lookup, places = benchmark.lookup(), seed_places(benchmark)
+            lookups = benchmark.lookups()
             for batch, chunk in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
                 ids = batch.column("doc_id").to_pylist()
                 rows = [(ids[t], item, score, end) for t, item, score, end in
-                        benchmark.matches(chunk, lookup, places, min_score)]
+                        benchmark.matches(chunk, lookups)]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(("doc_id", "item_id", "score", "last_word"), r)) for r in rows], schema=_FOUND)
 
@@ -196,12 +214,12 @@ def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_c
                item_text_col: str = "text", min_score: float = 0.6) -> DataFrame:
     """The rows of ``docs`` that hold no item, with all their columns."""
     kept = docs
-    for benchmark in _benchmarks(docs, text_col, items, item_col, item_text_col):
+    for benchmark in _benchmarks(items, item_col, item_text_col, min_score):
 
         def clean(batches, benchmark=benchmark):
-            lookup, places = benchmark.lookup(), seed_places(benchmark)
+            lookups = benchmark.lookups()
             for batch, chunk in text_chunks(batches, text_col, CHUNK_BYTES):
-                bad = {t for t, *_ in benchmark.matches(chunk, lookup, places, min_score)}
+                bad = {t for t, *_ in benchmark.matches(chunk, lookups)}
                 yield batch.filter(pa.array([t not in bad for t in range(len(chunk))], pa.bool_()))
 
         kept = kept.mapInArrow(clean, docs.schema)

@@ -1,7 +1,10 @@
 """Personal data, licenses and benchmark leaks.  All personal data here is made up for the tests."""
 
+import random
 import re
 
+import pytest
+
 from linkpulse.llm import decontamination, licenses, personal_data
 
 PLAIN = {
@@ -62,3 +65,37 @@ def test_leaks_are_found_in_edited_form(spark, make_docs, odd_rows):
     clean = decontamination.drop_leaks(docs, items)
     assert clean.columns == docs.columns and clean.count() == docs.count() - 2
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_evenly_edited_copies_are_found(spark, make_docs):
+    words = [f"word{i}" for i in range(40)]
+    edited = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(words))
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_leaks(make_docs([(50, f"before {edited} after"), (51, " ".join(words)), (52, "other")]), items)
+    assert {(r["doc_id"], r["score"]) for r in found.collect()} == {(50, 0.7125), (51, 1.0)}
+
+
+@pytest.mark.parametrize("common", [0, decontamination.COMMON])
+@pytest.mark.parametrize("min_score", [0.4, 0.6, 0.8])
+def test_leaks_match_full_alignments(monkeypatch, common, min_score):
+    monkeypatch.setattr(decontamination, "COMMON", common)
+    rng = random.Random(3)
+    vocabulary = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(2000)]
+    items = [rng.choices(vocabulary, k=n) for n in [1, 2, 3, 4, 5, 6, 8, 10, 11, 15, 20, 30, 40, 59] * 2]
+    texts = ["", None]
+    for item in items * 6:
+        copy, rate = [], rng.choice([0.1, 0.2, 0.3, 0.5])
+        for word in item:
+            edit = rng.choice(["change", "add", "drop"]) if rng.random() < rate else ""
+            copy += {"change": ["new"], "add": [word, "new"], "drop": []}.get(edit, [word])
+        texts.append(" ".join(rng.choices(vocabulary, k=rng.randint(0, 60)) + copy + rng.choices(vocabulary, k=rng.randint(0, 60))))
+    benchmark = decontamination.Benchmark([(i, " ".join(item)) for i, item in enumerate(items)], min_score)
+    got = {(t, i): score for t, i, score, _ in benchmark.matches(texts, benchmark.lookups())}
+    whole = decontamination.lower_words(texts)
+    wanted = {}
+    for t in range(len(texts)):
+        for i, own in enumerate(benchmark.words):
+            score = decontamination.align(own, whole.hash[whole.first[t]: whole.first[t + 1]])[0] / len(own)
+            if len(own) >= 3 and score >= min_score:
+                wanted[t, i] = score
+    assert got == wanted and len(wanted) > 50
