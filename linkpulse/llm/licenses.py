@@ -1,7 +1,8 @@
 """License detection by ordered signature rules.
 
-Rules are regular expressions over the words around an anchor such as
-"license".  A keyword test decides which rules are tried at all.  Where finds
+Rules are regular expressions over the words around an anchor: "license" where a
+license is named, a word of its own for license texts and for names that are
+clear by themselves.  A keyword test decides which rules are tried at all.  Where finds
 overlap, one inside a longer find gives way, and of two finds over the same
 words the rule listed first wins.  Plain phrase rules are exempt: each of their
 places counts.
@@ -18,19 +19,22 @@ from linkpulse.llm.common import id_and_text
 #: and joined by one space; punctuation is gone, so "2.0" reads "2 0".
 LICENSES = (
     ("agpl-3.0", "affero", "gnu affero general public(?: license)?(?: version)? 3(?: 0)?"),
-    ("agpl-3.0", "agpl", "agpl(?: ?v)? ?3(?: 0)?(?: only| or later)?"),
+    ("agpl-3.0", "agpl", "agpl(?: ?v| version)? ?3(?: 0)?(?: only| or later)?"),
+    ("agpl", "agpl", "agpl"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
     ("lgpl-3.0", "lesser", "gnu lesser general public(?: license)?(?: version)? 3(?: 0)?"),
     ("lgpl-2.1", "lesser", "gnu lesser general public(?: license)?(?: version)? 2 1"),
-    ("lgpl-3.0", "lgpl", "lgpl(?: ?v)? ?3(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.1", "lgpl", "lgpl(?: ?v)? ?2(?: 1)?(?: only| or later)?"),
+    ("lgpl-3.0", "lgpl", "lgpl(?: ?v| version)? ?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl", "lgpl(?: ?v| version)? ?2(?: 1)?(?: only| or later)?"),
+    ("lgpl", "lgpl", "lgpl"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public"),
     ("lgpl-2.0", "library", "gnu library general public"),
     ("gpl-3.0", "general public", "gnu general public(?: license)?(?: version)? 3(?: 0)?"),
     ("gpl-2.0", "general public", "gnu general public(?: license)?(?: version)? 2(?: 0)?"),
     ("gpl-1.0", "general public", "gnu general public(?: license)?(?: version)? 1(?: 0)?"),
-    ("gpl-3.0", "gpl", "gpl(?: ?v)? ?3(?: 0)?(?: only| or later)?"),
-    ("gpl-2.0", "gpl", "gpl(?: ?v)? ?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "gpl", "gpl(?: ?v| version)? ?3(?: 0)?(?: only| or later)?"),
+    ("gpl-2.0", "gpl", "gpl(?: ?v| version)? ?2(?: 0)?(?: only| or later)?"),
+    ("gpl", "gpl", "gpl"),
     ("gpl", "general public", "gnu general public"),
     ("gfdl-1.3", "documentation", "gnu free documentation(?: license)?(?: version)? 1 3"),
     ("gfdl", "documentation", "gnu free documentation"),
@@ -100,7 +104,43 @@ FORMS = (
 )
 #: Phrases whose every place is reported.
 PHRASES = (("mit", "mit @license"), ("apache", "apache @license"), ("gpl", "general public @license"))
-ANCHORS = ("license", "licence", "licenses", "licences", "licensed")
+#: Passages that only the text of a license has, at the place where its variants part.
+TEXTS = (
+    ("bsd", "redistribution", "@redistribution and use in source and binary forms"),
+    ("mit", "furnished", "@furnished to do so subject to the following conditions the above copyright"),
+    ("mit-0", "furnished", "@furnished to do so the software is provided"),
+    ("ncsa", "furnished", "@furnished to do so subject to the following conditions redistributions of source"),
+    ("isc", "granted", "for any purpose with or without fee is hereby @granted provided that the above copyright"),
+    ("0bsd", "granted", "for any purpose with or without fee is hereby @granted the software is provided"),
+    ("postgresql", "granted", "without fee and without a written agreement is hereby @granted"),
+    ("zlib", "granted", "permission is @granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "unencumbered", "free and unencumbered software released into the public @domain"),
+)
+#: Names that mean a license also where no anchor such as "license" is near.  The bare words GPL (also a
+#: fuel), MIT (also German for "with") and Apache (also a server) need more beside them.
+CLEAR = ("agpl", "lgpl", "cc0", "cc by nc nd", "cc by nc sa", "cc by nc", "cc by nd", "cc by sa")
+NAMES = tuple((label, keyword, f"@{name}") for label, keyword, name in LICENSES
+              if keyword in CLEAR or keyword == "gpl" and name != "gpl") + tuple(
+    (label, "commons", name.replace("creative commons", "creative @commons")) for label, _, name in LICENSES
+    if name.startswith("creative commons ")) + (
+    ("gpl", "gpl", "under (?:the )?(?:gnu )?@gpl(?! (?:v ?|version )?[0-9])"),
+    ("mit", "dual", "@dual (?:licensed )?mit(?= (?:and |or )?(?:[al]?gpl|apache|bsd|mpl))"),
+    ("cc-by", "cc by", "@cc by [1-4] [05]"),
+    ("bsd-4-clause", "clause", "bsd 4 @clause"),
+    ("bsd-4-clause", "clause", "4 @clause bsd"),
+    ("bsd-3-clause", "clause", "bsd 3 @clause"),
+    ("bsd-3-clause", "clause", "3 @clause bsd"),
+    ("bsd-2-clause", "clause", "bsd 2 @clause"),
+    ("bsd-2-clause", "clause", "2 @clause bsd"),
+    ("unlicense", "unlicense", "@unlicense"),
+    ("wtfpl", "wtfpl", "@wtfpl"),
+    ("public-domain", "domain", "(?<!not )(?<!not in the )public @domain(?! names?)"),
+)
+ANCHORS = ("license", "licence", "licenses", "licences", "licensed", "redistribution", "furnished", "granted", "domain",
+           "commons", "clause", "cc", "cc0", "dual", "unlicense", "wtfpl",
+           *[f"{kind}gpl{version}" for kind in ("", "a", "l") for version in ("", "2", "3", "v2", "v3")])
+#: Texts without a match of this hold no anchor that a rule can use.
+GATE = "(?i)licen[sc]e|gpl|redistribution|furnished|granted|public[^a-z0-9]+domain|commons|clause|cc[^a-z]|wtfpl"
 REACH = 12  # words on either side of an anchor that rules can see
 _RULE = "array<struct<label:string,keyword:string,pattern:string,phrase:boolean,score:double>>"
 
@@ -111,7 +151,8 @@ def rules() -> list[tuple[str, str, str, bool, float]]:
     inner = "(?: license)?"  # where the anchor stands inside the name, before the version
     titles = [(label, keyword, name.replace(inner, " @license"), False, 1.0) for label, keyword, name in LICENSES if inner in name]
     return plain + titles + [(label, keyword, form.format(name), False, score)
-                    for form, score in FORMS for label, keyword, name in LICENSES]
+                    for form, score in FORMS for label, keyword, name in LICENSES] + [
+        (*rule, False, 1.0) for rule in TEXTS] + [(*rule, False, 0.8) for rule in NAMES]
 
 
 def _rule_table() -> Column:
@@ -128,7 +169,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = id_and_text(docs, id_col, text_col)
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    gated = F.col("text").rlike("[Ll][Ii][Cc][Ee][Nn][SsCc][Ee]")
+    gated = F.col("text").rlike(GATE)
     words = docs.select(
         "doc_id", F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0))
         .cast("long").alias("n_words"),

@@ -49,6 +49,26 @@ def test_license_phrases_and_labels(make_docs, odd_rows):
     assert got[2]["n_words"] == 0 and got[2]["finds"] == []
 
 
+def test_license_texts_and_clear_names(make_docs):
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    wanted = {
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        f"{grant}, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        f"{grant}.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"": "0bsd",
+        "to use, copy, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:\n\nThe above copyright notice shall be included": "mit",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Released under GPLv3": "gpl-3.0", "released under the GPL, version 2": "gpl-2.0", "dual MIT/GPL-2.0": "gpl-2.0,mit",
+        "released into the public domain": "public-domain", "See the Unlicense": "unlicense", "It is under the AGPL": "agpl",
+        "BSD-3-Clause": "bsd-3-clause", "photo: CC BY-SA 4.0": "cc-by-sa", "licensed under the GPL": "gpl",
+        "ein Auto mit GPL": "", "Apache 2.0 serves pages": "", "a public domain name": "", "not in the public domain": "",
+        "clause 3 was granted": "", "a 3 clause contract": "",
+    }
+    found = licenses.find_licenses(make_docs(list(enumerate(wanted)))).collect()
+    got = {r["doc_id"]: ",".join(sorted({f["label"] for f in r["finds"]})) for r in found}
+    assert {text: got[i] for i, text in enumerate(wanted)} == wanted
+
+
 def test_rules_are_many_and_valid():
     patterns = [re.compile(pattern) for _, _, pattern, _, _ in licenses.rules()]
     assert len(patterns) > 200 and all(p.pattern.count("@") == 1 for p in patterns)
