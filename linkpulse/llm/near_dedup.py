@@ -195,16 +195,8 @@ def _compare_rest(members: DataFrame, roots: DataFrame, texts: DataFrame, size:
             .groupBy("cluster", "i", "j").applyInPandas(compare, "u long, v long"))
 
 
-def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
-                percent: int = 80) -> DataFrame:
-    """``row, doc_id, n_shingles, component_id`` for each row.
-
-    Texts are linked when their sets of word shingles overlap in at least
-    ``percent`` of their union.  Words are separated by ASCII white space; ASCII
-    case does not count.  ``component_id`` is the smallest id that links reach.
-    A text without words is linked with nothing.  A row without an id ranks after
-    all others.  Rows that share an id are judged by their own texts.
-    """
+def _first_of_groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """``row, doc, n_shingles, first`` for each row: the smallest (doc, row) of its group, null without words."""
     docs = id_and_text(docs, id_col, text_col)
     rows = cut_lineage(_sketches(docs, shingle_words))
     nodes = cut_lineage(rows.where("print IS NOT NULL").groupBy("print")
@@ -221,20 +213,42 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     roots = _join_groups(members.selectExpr("node", "node AS root").distinct(),
                          _confirm(to_leader, texts, shingle_words, percent))
     roots = _join_groups(roots, _compare_rest(members, roots, texts, shingle_words, percent))
-    grouped = nodes.select("node", "print", F.col("of.doc").alias("doc")).join(roots, "node", "left").withColumn(
+    grouped = nodes.select("node", "print", "of").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    first = grouped.groupBy("root").agg(F.min("doc").alias("first"))
+    first = grouped.groupBy("root").agg(F.min("of").alias("first"))
     return (rows.join(grouped.join(first, "root").select("print", "first"), "print", "left")
-            .select("row", F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-                    F.nullif(F.coalesce("first", "doc"), F.lit(NO_ID)).alias("component_id")))
+            .select("row", "doc", "n_shingles", "first"))
+
+
+def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
+                percent: int = 80) -> DataFrame:
+    """``row, doc_id, n_shingles, component_id`` for each row.
+
+    Texts are linked when their sets of word shingles overlap in at least
+    ``percent`` of their union.  Words are separated by ASCII white space; ASCII
+    case does not count.  ``component_id`` is the smallest id that links reach.
+    A text without words is linked with nothing.  A row without an id ranks after
+    all others.  Rows that share an id are judged by their own texts.
+    """
+    found = _first_of_groups(docs, id_col, text_col, shingle_words, percent)
+    return found.select("row", F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
+                        F.nullif(F.coalesce("first.doc", "doc"), F.lit(NO_ID)).alias("component_id"))
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
              percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, with all their columns."""
-    extra = (find_groups(docs, id_col, text_col, shingle_words, percent)
-             .where("NOT doc_id <=> component_id").select("row").distinct())
+    """One row of each group, with all its columns: the one with the smallest id.
+
+    Rows that share that id are one group only if their texts are alike; then one
+    of them stays, also of rows stored twice.  Texts without words all stay.
+    """
+    found = cut_lineage(_first_of_groups(docs, id_col, text_col, shingle_words, percent).where("first IS NOT NULL"))
+    extra = found.where("row <> first.row").select("row").distinct()
+    repeated = found.where("row = first.row").groupBy("row").count().where("count > 1").select("row")
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
                         docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    return (keyed.select("doc", row_key().alias("row")).join(extra.hint("shuffle_hash"), "row", "left_anti")
-            .select("doc.*"))
+    keyed = keyed.select("doc", row_key().alias("row"))
+    if repeated.isEmpty():
+        return keyed.join(extra.hint("shuffle_hash"), "row", "left_anti").select("doc.*")
+    once = keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    return keyed.join(extra.union(repeated).hint("shuffle_hash"), "row", "left_anti").select("doc.*").union(once)

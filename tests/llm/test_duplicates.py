@@ -50,6 +50,13 @@ def test_one_of_each_group_stays(make_docs, odd_rows):
     assert 30 in ids and not {31, 32} & set(ids) and {2, 3, 4, 5, 6, 7} <= set(ids)
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(make_docs):
+    one, two, three = (" ".join(WORDS[k: k + 60]) for k in (0, 100, 200))
+    docs = make_docs([(1, one), (1, one), (1, one + " end"), (1, two), (None, three), (None, three), (None, three.upper()), (2, None), (2, None)])
+    kept = [(r["doc_id"], (r["text"] or "").lower()[:9]) for r in near_dedup.keep_one(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one[:9]), (1, two[:9]), (None, three[:9]), (2, ""), (2, "")], key=str)
+
+
 def test_lines_stay_only_where_they_come_first(make_docs, odd_rows):
     rows = [(10, "Shared line here\nown line number one\nshort"), (11, " shared LINE here\t\nshort\nÉcole de la ville"),
             (12, "école de la ville\nShared line here\nShared line here"), (13, None), (14, "\n\n"), (None, "shared line here\nx")]
