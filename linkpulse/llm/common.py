@@ -16,6 +16,7 @@ from linkpulse.sources.tables import table_path
 CHUNK_BYTES = 4_000_000
 #: Order value of a missing document id: after every real one.
 NO_ID = 2**63 - 1
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -42,6 +43,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` and free the shuffle files it was made from."""
+    conf = df.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLES)
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return cut_lineage(df.select("*"))  # a query takes the setting on when it is made
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text_col: str = "text",
                 chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Slices of the batches with their texts, of at most ``chunk_bytes`` each or a single text."""

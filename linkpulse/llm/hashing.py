@@ -17,14 +17,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Stretches:
-    """Polynomial prefix sums of ``data``; equal stretches have equal hashes wherever they stand."""
+    """Polynomial prefix sums of ``data``; equal stretches have equal hashes wherever they stand.
+
+    ``data`` holds bytes or the 64-bit hashes of longer units, such as words.
+    """
 
     _powers = _inverses = np.ones(1, dtype=np.uint64)
 
     def __init__(self, data: np.ndarray):
         self._grow(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * self._powers[: len(data)], out=self._sums[1:])
+        values = data if data.dtype == np.uint64 else _VALUES[data]
+        np.cumsum(values * self._powers[: len(data)], out=self._sums[1:])
 
     @classmethod
     def _grow(cls, n: int) -> None:

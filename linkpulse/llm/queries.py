@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm import (bpe_codec, decontamination, language_id, licenses, line_dedup, near_dedup,
-                           personal_data, quality, token_counts)
+from linkpulse.llm import (bpe_codec, decontamination, filter_audit, language_id, licenses, line_dedup, near_dedup,
+                           personal_data, quality, repeated_windows, token_counts)
 from linkpulse.llm import repeated_passages as passages
 from linkpulse.llm.bpe import ByteBPE
 from linkpulse.llm.common import read_documents
@@ -105,3 +105,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the strings of 200 bytes that also start elsewhere."""
     cut = passages.drop_repeats(read_documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run."""
+    docs, failing = filter_audit.judge(read_documents(spark, tables_dir))
+    found = filter_audit.audit(docs, failing, read_documents(spark, tables_dir, "labels"))
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of 20 words that also start earlier."""
+    cut = repeated_windows.drop_repeated_windows(read_documents(spark, tables_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.llm.common import cut_lineage, id_and_text, row_key, text_chunks
+from linkpulse.llm.common import id_and_text, row_key, store, text_chunks
 from linkpulse.llm.hashing import Stretches, mix
 
 CORE_SHARE = 0.4  # of the wanted length
@@ -29,18 +29,6 @@ PART = 11  # string starts that one fingerprint covers in the second step
 CHUNK_BYTES = 1_000_000
 _PLACE_BITS = 28
 _ROW = "row struct<a:bigint,b:bigint>"
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def _store(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` and free the shuffle files it was made from."""
-    conf = df.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLES)
-    conf.set(_DROP_SHUFFLES, "true")
-    try:
-        return cut_lineage(df.select("*"))  # a query takes the setting on when it is made
-    finally:
-        conf.set(_DROP_SHUFFLES, before)
 
 
 def anchors(data: np.ndarray, begin: np.ndarray, end: np.ndarray, length: int, core: int) -> tuple[np.ndarray, ...]:
@@ -81,7 +69,7 @@ def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     The latter have one row for each different surroundings of a core: it may
     share a part of them with the others.
     """
-    rows = _store(rows)
+    rows = store(rows)
     hulls = rows.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "first", "last")).alias("one"))
     mixed = hulls.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     whole = rows.join(hulls.where("n > 1").select("core", "hull"), ["core", "hull"]).select("row", "first", "last")
@@ -126,7 +114,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  pa.array(near, pa.binary())], names=["row", "at", "first", "last", "before", "near"])
 
     per_text = rest.groupBy("row").agg(F.collect_list(F.struct("at", "first", "last")).alias("open"))
-    near = _store(docs.join(per_text.hint("shuffle_hash"), "row").dropDuplicates(["row"]).mapInArrow(
+    near = store(docs.join(per_text.hint("shuffle_hash"), "row").dropDuplicates(["row"]).mapInArrow(
         surroundings, f"{_ROW}, at long, first long, last long, before long, near binary"))
 
     def refined(rows: DataFrame, part: int) -> DataFrame:
