@@ -45,20 +45,25 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     The payload is parsed once into a variant, its three fields are looked
     up once, and the checks read those columns; each stage is its own
-    projection, so no parse or lookup is repeated per row.  Rejected
-    messages get NULL fields.
+    projection, so no parse or lookup is repeated per row.  Filters on the
+    result stay above the decoding, or they would repeat it for each column
+    they read.  Rejected messages get NULL fields.
     """
     text = F.col(value_col).cast("string")
     body = F.btrim(text, F.lit(" \t\n\r"))
     framed = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
     # The parser stops after the first value.  Inside a list and inside an object, whatever follows
     # the payload breaks one of the two, or shows as a second element.
-    messages.sparkSession.conf.set(LAST_KEY_WINS, "true")
+    conf = messages.sparkSession.conf
+    before = conf.get(LAST_KEY_WINS)
+    conf.set(LAST_KEY_WINS, "true")
     staged = messages.withColumn("_list", F.when(framed, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))))
     single = (F.try_variant_get("_list", "$[1]", "variant").isNull()
               & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
     staged = staged.withColumn("_v", F.when(F.col("_list").isNotNull() & single,
                                             F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
+    if not messages.isStreaming:  # a stream reads the setting when it starts
+        conf.set(LAST_KEY_WINS, before)
     staged = staged.withColumns({
         "_is_object": F.col("_v").isNotNull(),
         "_code_v": F.try_variant_get("_v", "$.short_code", "variant"),
@@ -89,8 +94,8 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         "original_url": F.when(kept, F.col("_url")),
         "timestamp": F.when(kept & ~F.col("_ts_absent"), F.col("_ts")),
     })
-    return staged.drop("_v", "_is_object", "_code_v", "_url_v", "_ts_v", "_code_ok", "_code", "_url",
-                       "_ts_type", "_ts_text", "_ts_absent", "_ts")
+    columns = dict.fromkeys([*messages.columns, "reject_reason", "short_code", "original_url", "timestamp"])
+    return staged.select(F.inline(F.array(F.struct(*columns))))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -57,6 +57,15 @@ def test_fixture_payloads(spark):
     assert got[len(PAYLOADS)][3] == "malformed"
 
 
+def test_filters_do_not_repeat_the_parse(spark, tables_dirs):
+    decoded = decode_messages(spark.read.parquet(f"{tables_dirs['sf0.01']}/click_messages.parquet"))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    assert 0 < parses(decoded) == parses(decoded.where("reject_reason IS NULL AND timestamp > 0"))
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_decode_matches_python_rules(spark, tables_dirs, which):
     got = spark_rows(jobs.decode_events(spark, tables_dirs[which]))
