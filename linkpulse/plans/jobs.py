@@ -16,8 +16,10 @@ from linkpulse import schemas
 from linkpulse.functions.events import decode_messages, encode_events as encode_rows
 from linkpulse.operators import clicklog, expiry, registry, reports, resolve, rollup, sketches, summary
 from linkpulse.plans import publish, refresh
+from linkpulse.plans import registry_runs as runs
 from linkpulse.plans.registration import register_into
 from linkpulse.session import new_run_dir
+from linkpulse.sources.runs import RunTables
 from linkpulse.sources.tables import read_table, read_table_stream, replace_table, table_path
 from linkpulse.streaming import ingest as ingest_stream
 from linkpulse.streaming import requests as request_streams
@@ -312,6 +314,15 @@ def register_links(spark, tables_dir):
     return result.new_links.select("seq", "id", "original_url", "short_code", "clicks", "created_at")
 
 
+def registry_runs(spark, tables_dir):
+    """Register each month's requests in a run of its own; one run is repeated, which changes nothing."""
+    tables = RunTables(spark, new_run_dir(spark, "registry_runs"))
+    requests = _t(spark, tables_dir, "link_requests")
+    runs.import_links(tables, _t(spark, tables_dir, "urls"))
+    runs.register_by_month(tables, requests)
+    return runs.register_by_month(tables, requests)
+
+
 def site_report(spark, tables_dir):
     """Links and clicks of each destination site."""
     return reports.site_report(_t(spark, tables_dir, "urls"), _t(spark, tables_dir, "click_events"))

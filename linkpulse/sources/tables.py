@@ -35,6 +35,12 @@ def _file_system(spark: SparkSession, path: str):
     return sc._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(sc._jsc.hadoopConfiguration())
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    files, folder = _file_system(spark, path), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path for a file stream source over ``path``.
 
