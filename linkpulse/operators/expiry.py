@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpulse.operators.clicklog import hot_keys
+from linkpulse.operators.day_cuts import with_entering_expiry
 from linkpulse.operators.resolve import with_registry_times
 from linkpulse.session import checkpoint_dir
 
 CACHE_SECONDS = 3600.0
-# Codes with more resolved requests than this (2^20) are cut into segments at click-free hours.
+# Codes with more resolved requests than this (2^20) are cut by day.
 DEFAULT_HOT_ROWS = 1 << 20
 CACHE = "cache"
 DATABASE = "database"
@@ -50,7 +51,7 @@ LABELLED = T.StructType([
 _SHORT_SEGMENT = 16
 
 
-def _label_segment(times: np.ndarray, expiry: float, ttl: float,
+def label_segment(times: np.ndarray, expiry: float, ttl: float,
                    cache_clicks: int, db_clicks: int):
     """Label one code's clicks (sorted by time, then seq) given the expiry they meet.
 
@@ -114,7 +115,7 @@ def _scan(batches, ttl: float):
                 e = entries[a]
                 expiry = -math.inf if e != e else e
                 cache_clicks = db_clicks = 0
-            seg_db, seg_counts, expiry, cache_clicks, db_clicks = _label_segment(
+            seg_db, seg_counts, expiry, cache_clicks, db_clicks = label_segment(
                 times[a:b], expiry, ttl, cache_clicks, db_clicks)
             is_db[a:b] = seg_db
             counts[a:b] = seg_counts
@@ -135,42 +136,6 @@ def _scan_segments(clicks: DataFrame, ttl: float, num_partitions: int | None) ->
     return ordered.mapInPandas(lambda it: _scan(it, ttl), SCANNED)
 
 
-def _hot_segments(hot: DataFrame, ttl: float) -> DataFrame:
-    """Cut hot codes into independent segments at click-free hours.
-
-    Time is cut into ttl-long buckets.  The first click of a bucket whose
-    preceding bucket has no click lies more than ttl after the previous
-    click, so if it is also past the registration expiry it goes to the
-    database whatever came before: a new segment starts there, with no
-    cached copy.  The first segment of a code starts from the registration
-    expiry.  Segments are numbered by their first bucket.
-    """
-    t = F.col("timestamp")
-    # NULL times sort first and NaN last, as in the scan's order.  Infinite and very large times
-    # share an outermost bucket; differences of bucket numbers stay within a BIGINT.
-    edge = float(1 << 59)
-    bucket = (F.when(t.isNull(), F.lit(-(1 << 60)))
-              .when(F.isnan(t), F.lit(1 << 60))
-              .otherwise(F.floor(F.greatest(F.lit(-edge), F.least(F.lit(edge), t / F.lit(ttl))))))
-    clicks = hot.withColumn("_bucket", bucket.cast("long"))
-    buckets = clicks.groupBy("short_code", "_bucket").agg(
-        F.min("timestamp").alias("_first_t"), F.max("created_epoch").alias("_created"))
-    by_bucket = Window.partitionBy("short_code").orderBy("_bucket")
-    opening = F.coalesce(F.col("_created") + F.lit(ttl), F.lit(-math.inf))
-    previous = F.lag("_bucket").over(by_bucket)
-    starts = (previous.isNull()
-              | ((F.col("_bucket") - previous > 1) & (F.col("_first_t") >= opening)))
-    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = buckets.withColumns({"_start": starts, "_opening": opening})
-    segs = marked.withColumn(
-        "_seg", F.last(F.when(F.col("_start"), F.col("_bucket")), ignorenulls=True).over(running))
-    first_seg = F.min("_bucket").over(Window.partitionBy("short_code"))
-    segment_map = segs.select(
-        "short_code", "_bucket", F.col("_seg").cast("long").alias("_seg"),
-        F.when(F.col("_seg") == first_seg, F.col("_opening")).otherwise(F.lit(-math.inf)).alias("_entry"))
-    return clicks.join(segment_map, ["short_code", "_bucket"], "inner").drop("_bucket")
-
-
 def _with_segment_offsets(scanned: DataFrame) -> DataFrame:
     """Turn per-segment running counts into per-code running counts."""
     totals = scanned.groupBy("short_code", "_seg").agg(
@@ -191,7 +156,7 @@ def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | No
     """Resolved requests with ``source`` and that path's running click count ``clicks``.
 
     Codes with more than ``hot_rows`` requests (found by a partial-aggregated
-    count of the requests) are cut into segments at click-free hours and scanned in
+    count of the requests) are cut by day, and their days are scanned in
     parallel; every other code is scanned whole by one task.  The hot set
     is checkpointed once and, when empty, the segmented branch is left out.
     """
@@ -207,13 +172,14 @@ def label_sources(requests: DataFrame, urls: DataFrame, num_partitions: int | No
     cold = (flagged.where(F.col("_hot").isNull()).drop("_hot")
             .withColumns({"_seg": F.lit(0).cast("long"), "_entry": opening}))
     cold_out = _scan_segments(cold, ttl, num_partitions).select(*LABELLED.fieldNames())
-    hot_clicks = _hot_segments(flagged.where(F.col("_hot")).drop("_hot"), ttl)
+    hot_clicks = with_entering_expiry(flagged.where(F.col("_hot")).drop("_hot"), [ttl]).select(
+        "*", F.col("day").alias("_seg"), F.col("entering")[0].alias("_entry"))
     hot_out = _with_segment_offsets(_scan_segments(hot_clicks, ttl, num_partitions))
     return cold_out.unionByName(hot_out)
 
 
-def click_source(requests: DataFrame, urls: DataFrame) -> DataFrame:
-    return label_sources(requests, urls).select("seq", "short_code", "source")
+def click_source(requests: DataFrame, urls: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    return label_sources(requests, urls, hot_rows=hot_rows).select("seq", "short_code", "source")
 
 
 def click_feed(requests: DataFrame, urls: DataFrame) -> DataFrame:

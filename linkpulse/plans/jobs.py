@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse import schemas
 from linkpulse.functions.events import decode_messages, encode_events as encode_rows
-from linkpulse.operators import clicklog, expiry, registry, reports, resolve, rollup, sketches, summary
+from linkpulse.operators import clicklog, expiry, lifetimes, registry, reports, resolve, rollup, sketches, summary
 from linkpulse.plans import publish, refresh
 from linkpulse.plans import registry_runs as runs
 from linkpulse.plans.registration import register_into
@@ -85,6 +85,20 @@ def click_counters(spark, tables_dir):
     return expiry.click_counters(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
 
 
+#: In a campaign, codes with more requests than this are cut by day.
+CAMPAIGN_HOT_ROWS = 10_000
+
+
+def hot_code_expiry(spark, tables_dir):
+    """Serving path of a campaign's requests, many of which ask for one code."""
+    return expiry.click_source(_t(spark, tables_dir, "campaign_requests"), _t(spark, tables_dir, "urls"), CAMPAIGN_HOT_ROWS)
+
+
+def cache_lifetime_plan(spark, tables_dir):
+    """Clicks that would reach the database under other cache lifetimes."""
+    return lifetimes.cache_lifetime_plan(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
+
+
 # --- registry, cache and reports --------------------------------------------------------
 
 def list_links(spark, tables_dir):

@@ -69,6 +69,7 @@ TABLES = {
     "urls": URLS,
     "link_requests": LINK_REQUESTS,
     "redirect_requests": REDIRECT_REQUESTS,
+    "campaign_requests": REDIRECT_REQUESTS,
     "click_events": CLICK_EVENTS,
     "click_messages": CLICK_MESSAGES,
     "url_analytics": URL_ANALYTICS,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
 import pandas as pd
 import pytest
 
-from linkpulse.operators import expiry
+from linkpulse.operators import day_cuts, expiry, lifetimes
 from linkpulse.plans import jobs
 
 from . import brute_force as ref
@@ -87,8 +90,7 @@ def test_hot_code_split_across_batches_keeps_state(spark):
 
 
 def test_segment_jumps_match_click_by_click():
-    import numpy as np
-    from linkpulse.operators.expiry import _label_segment
+    from linkpulse.operators.expiry import label_segment
     rng = np.random.default_rng(7)
     for trial in range(200):
         n = int(rng.integers(0, 300))
@@ -96,7 +98,7 @@ def test_segment_jumps_match_click_by_click():
         start = float(rng.choice([-np.inf, rng.uniform(-5000, 45000)]))
         want = ref.label_sources([(i, "c", float(t)) for i, t in enumerate(times)],
                                  {"c": None if start == -np.inf else start - 3600.0}, order="seq")
-        is_db, counts, _, _, _ = _label_segment(times, start, 3600.0, 0, 0)
+        is_db, counts, _, _, _ = label_segment(times, start, 3600.0, 0, 0)
         got = {i: ("database" if is_db[i] else "cache", int(counts[i])) for i in range(n)}
         assert got == want
 
@@ -118,7 +120,6 @@ def test_hot_code_segments_match_sequential_rule(spark, tables_dirs, which):
 
 
 def test_segments_with_quiet_hours_and_dense_bursts(spark):
-    import numpy as np
     rng = np.random.default_rng(11)
     rows, seq = [], 0
     # Made-up traffic: bursts of clicks separated by quiet stretches of one to five hours.
@@ -144,3 +145,54 @@ def test_extreme_times_are_labelled_alike_with_and_without_segments(spark):
     whole = {r["seq"]: (r["source"], r["clicks"]) for r in expiry.label_sources(reqs, urls).collect()}
     cut = {r["seq"]: (r["source"], r["clicks"]) for r in expiry.label_sources(reqs, urls, hot_rows=3).collect()}
     assert whole == cut
+
+
+def _campaign(tables_dir):
+    urls = pd.read_parquet(f"{tables_dir}/urls.parquet")
+    req = pd.read_parquet(f"{tables_dir}/campaign_requests.parquet")
+    created = {c: (None if pd.isna(t) else t.timestamp()) for c, t in zip(urls.short_code, urls.created_at)}
+    known = req[req.short_code.isin(set(urls.short_code))]
+    return list(zip(known.seq, known.short_code, known.timestamp)), created
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_campaign_cut_by_day_matches_sequential_rule(spark, tables_dirs, which):
+    clicks, created = _campaign(tables_dirs[which])
+    want = ref.label_sources(clicks, created)
+    requests, urls = (spark.read.parquet(f"{tables_dirs[which]}/{t}.parquet") for t in ("campaign_requests", "urls"))
+    for hot_rows in (100, 10**9):
+        got = {r["seq"]: r["source"] for r in expiry.click_source(requests, urls, hot_rows).collect()}
+        assert got == {int(k): source for k, (source, _) in want.items()}
+
+
+@pytest.mark.parametrize("hot_rows", [50, 10**9])
+def test_lifetimes_match_sequential_rule(spark, tables_dirs, hot_rows):
+    clicks, created = _campaign(tables_dirs["sf0.01"])
+    requests, urls = (spark.read.parquet(f"{tables_dirs['sf0.01']}/{t}.parquet") for t in ("campaign_requests", "urls"))
+    times = {seq: t for seq, _, t in clicks}
+    for r in lifetimes.cache_lifetime_plan(requests, urls, hot_rows=hot_rows).collect():
+        labels = ref.label_sources(clicks, created, ttl=r["ttl_seconds"])
+        hours = Counter(times[seq] // 3600 for seq, (source, _) in labels.items() if source == "database")
+        assert (r["cache_clicks"], r["database_clicks"], r["peak_database_clicks"]) == (
+            len(labels) - sum(hours.values()), sum(hours.values()), max(hours.values()))
+
+
+def test_lifetimes_without_requests(spark):
+    urls, requests = _fixture(spark)
+    got = lifetimes.cache_lifetime_plan(requests.limit(0), urls, (60,)).collect()
+    assert [tuple(r) for r in got] == [(60, 0, 0, 0)]
+
+
+def test_a_day_function_follows_every_entering_expiry():
+    rng = np.random.default_rng(2)
+    for trial in range(60):
+        times = np.sort(rng.uniform(0, 86_400, int(rng.integers(1, 400))).round(0))
+        registered = float(rng.uniform(-9_000, 99_000))
+        f = day_cuts.DayFunction(0, 3600.0, registered)
+        for part in np.array_split(times, 3):
+            f.add(part)
+            f.finish()
+        for entering in (-np.inf, registered, *rng.uniform(0, 3600, 5)):
+            want = expiry.label_segment(times, entering, 3600.0, 0, 0)[2]
+            k = np.searchsorted(f.upto, entering)
+            assert (f.leaving[k] if k < len(f.upto) else entering) == want
