@@ -21,6 +21,7 @@ from linkpulse.plans.registration import register_into
 from linkpulse.session import new_run_dir
 from linkpulse.sources.runs import RunTables
 from linkpulse.sources.tables import read_table, read_table_stream, replace_table, table_path
+from linkpulse.streaming import click_path, hourly
 from linkpulse.streaming import ingest as ingest_stream
 from linkpulse.streaming import requests as request_streams
 from linkpulse.streaming import rollup as rollup_streams
@@ -458,3 +459,18 @@ def stream_click_counters(spark, tables_dir):
     run_available(query)
     changes = read_batches(spark, f"{run}/counter_changes", request_streams.COUNTER_SCHEMA)
     return latest_per_key(changes, "short_code", ["cache_clicks", "database_clicks"])
+
+
+def stream_click_path(spark, tables_dir):
+    """Publish the clicks of a request stream, consume them, and return the click summary kept from them."""
+    run = new_run_dir(spark, "stream_click_path")
+    click_path.publish_clicks(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"), run)
+    click_path.consume_clicks(spark, run, _max_files(spark))
+    return click_path.stored_summary(spark, run)
+
+
+def stream_hourly_clicks(spark, tables_dir):
+    """Clicks per link and hour over the click topic."""
+    run = new_run_dir(spark, "stream_hourly_clicks")
+    hourly.keep_hourly_clicks(_messages_stream(spark, tables_dir), run)
+    return hourly.stored_hours(spark, run)
