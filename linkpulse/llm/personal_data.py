@@ -19,6 +19,8 @@ from linkpulse.llm.common import id_and_text
 
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 
+_BLOCK = 256  # finds that are listed together; a longer list would be copied for each find
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -90,9 +92,16 @@ def _spans(kind: Kind, rank: int) -> Column:
         keep = kind.confirmed(value) & (score >= kind.least)
         return F.struct(end.alias("at"), F.when(keep, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
+    def block(acc: Column, first: Column) -> Column:
+        last = F.least(first + _BLOCK - 1, F.size(found))
+        begun = F.struct(acc["at"].alias("at"), none.alias("spans"))
+        done = F.transform(F.array(F.aggregate(F.sequence(first, last), begun, place)),
+                           lambda own: F.struct(own["at"].alias("at"), F.concat(acc["parts"], F.array(own["spans"])).alias("parts")))
+        return done[0]
+
     none = F.array().cast(_SPAN)
-    zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    located = F.aggregate(F.sequence(F.lit(1), F.size(found)), zero, place, lambda acc: acc["spans"])
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
+    located = F.aggregate(F.sequence(F.lit(1), F.size(found), F.lit(_BLOCK)), zero, block, lambda acc: F.flatten(acc["parts"]))
     return F.when(F.size(found) > 0, located).otherwise(none)
 
 
