@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linkpulse.llm.common import id_and_text, text_chunks
 from linkpulse.llm.hashing import Words, mix
 
-LEAST_WORDS = 3  # of an item; shorter ones are in every other text
+LEAST_WORDS = 3  # of an item, by default; shorter ones are in every other text
 COMMON = 100  # items that may share a seed before it is set aside where matches can spare it
 #: Bytes of benchmark text that every task holds at once; more text takes more passes over the corpus.
 BLOCK_BYTES = 8_000_000
@@ -134,7 +134,7 @@ class Seeds:
 class Benchmark:
     """Items with their word hashes and the seeds to look for."""
 
-    def __init__(self, rows: list[tuple[int, str]], min_score: float):
+    def __init__(self, rows: list[tuple[int, str]], min_score: float, least_words: int = LEAST_WORDS):
         self.ids, self.min_score = [i for i, _ in rows], min_score
         words = lower_words([t for _, t in rows])
         self.words = [words.hash[a:b] for a, b in zip(words.first, words.first[1:])]
@@ -142,8 +142,8 @@ class Benchmark:
         self.least = np.maximum(np.ceil(min_score * n - 1e-6), 1).astype(np.int64)  # equal words of a match
         self.reach = np.floor(3 * n - 2 * min_score * n + 1e-6).astype(np.int64)  # words of a text that a match spans
         pairs = np.ceil(2 * min_score * n - n - 1 - 1e-6).astype(np.int64)
-        self.seeds = [Seeds(words, 2, np.where(n >= LEAST_WORDS, np.maximum(pairs, 0), 0)),
-                      Seeds(words, 1, np.where((n >= LEAST_WORDS) & (pairs < 1), self.least, 0))]
+        self.seeds = [Seeds(words, 2, np.where(n >= least_words, np.maximum(pairs, 0), 0)),
+                      Seeds(words, 1, np.where((n >= least_words) & (pairs < 1), self.least, 0))]
         self.seeds = [s for s in self.seeds if len(s.hash)]
 
     def lookups(self) -> list[Lookup]:
@@ -168,7 +168,7 @@ class Benchmark:
             yield text, self.ids[item], score, last
 
 
-def _benchmarks(items: DataFrame, item_col: str, item_text_col: str, min_score: float) -> Iterator[Benchmark]:
+def _benchmarks(items: DataFrame, item_col: str, item_text_col: str, min_score: float, least_words: int) -> Iterator[Benchmark]:
     """The items in blocks of bounded size."""
     items = items.select(items[item_col].cast("long").alias("item_id"), items[item_text_col].alias("text")).where(
         "item_id IS NOT NULL AND text IS NOT NULL")
@@ -176,23 +176,25 @@ def _benchmarks(items: DataFrame, item_col: str, item_text_col: str, min_score:
     blocks = math.ceil(size / BLOCK_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        benchmark = Benchmark(sorted((r["item_id"], r["text"]) for r in rows), min_score)
+        benchmark = Benchmark(sorted((r["item_id"], r["text"]) for r in rows), min_score, least_words)
         if benchmark.seeds:
             yield benchmark
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", min_score: float = 0.6) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", min_score: float = 0.6,
+               least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, item_id, score, last_word`` for each item that a document holds.
 
     The score is 1 for a verbatim copy; each changed, added or missing word
-    costs part of it.  Null texts and items of fewer than three words match
-    nothing.  Without items the result is empty.
+    costs part of it.  Null texts match nothing, and neither do items of fewer
+    than ``least_words`` words; 1 looks for every item that has a word.  Without
+    items the result is empty.
     """
     texts = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, item_id long, score double, last_word long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for benchmark in _benchmarks(items, item_col, item_text_col, min_score):
+    for benchmark in _benchmarks(items, item_col, item_text_col, min_score, least_words):
 
         def search(batches, benchmark=benchmark):
             lookups = benchmark.lookups()
@@ -211,10 +213,11 @@ _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", p
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", min_score: float = 0.6) -> DataFrame:
-    """The rows of ``docs`` that hold no item, with all their columns."""
+               item_text_col: str = "text", min_score: float = 0.6,
+               least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no item, with all their columns; see ``find_leaks``."""
     kept = docs
-    for benchmark in _benchmarks(items, item_col, item_text_col, min_score):
+    for benchmark in _benchmarks(items, item_col, item_text_col, min_score, least_words):
 
         def clean(batches, benchmark=benchmark):
             lookups = benchmark.lookups()

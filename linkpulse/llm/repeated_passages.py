@@ -27,7 +27,7 @@ from linkpulse.llm.hashing import Stretches, mix
 CORE_SHARE = 0.4  # of the wanted length
 PART = 11  # string starts that one fingerprint covers in the second step
 CHUNK_BYTES = 1_000_000
-_PLACE_BITS = 28
+_PLACE_BITS = 32  # room for any text that fits into a row
 _ROW = "row struct<a:bigint,b:bigint>"
 
 
