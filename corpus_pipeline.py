@@ -17,6 +17,13 @@ from linkpulse.llm.queries import byte_bpe
 from linkpulse.session import new_run_dir
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that fail the text statistics or the learned quality score."""
     return quality.keep_good(docs, quality.fit_quality(docs, read_documents(spark, tables_dir, "labels")))
@@ -27,7 +34,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A document that loses every line goes: it holds nothing of its own.
     """
-    cut = line_dedup.drop_lines(docs).where("n_dropped < n_lines").select(docs.columns)
+    lines, dropped = _unused(docs, "n_lines"), _unused(docs, "n_dropped")
+    cut = line_dedup.drop_lines(docs, count_cols=(lines, dropped)).where(F.col(dropped) < F.col(lines)).select(docs.columns)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cut = cut.withColumn("n_chars", F.char_length("text").cast(kind))
@@ -45,10 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add token ids, and whether they decode to the text they came from."""
-    model = byte_bpe()
-    coded = bpe_codec.decode(bpe_codec.encode(docs, model), model)
-    return coded.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    """Add ``token_ids``, and in ``exact`` whether they decode to the text they came from."""
+    model, decoded = byte_bpe(), _unused(docs, "decoded")
+    coded = bpe_codec.decode(bpe_codec.encode(docs, model), model, text_col=decoded)
+    return coded.withColumn("exact", F.col(decoded) == F.coalesce("text", F.lit(""))).drop(decoded)
 
 
 STAGES = [

@@ -1,10 +1,10 @@
 """Removal of lines that other documents hold already.
 
-Hashes of the lines, not the lines, are range-partitioned and sorted by hash,
-document and position, so that the first occurrence of a line leads its run.  A
-line shared by a large part of the corpus spans several partitions; each of
-them passes on a single row for it.  The result is a sparse bitmap of dropped
-lines per document; texts are joined with it only when the lines are removed.
+Only hashes of the lines are grouped, to find the first and last document that
+holds each line.  Counts are combined before the shuffle, so a line in a large
+part of the corpus costs a task no more than others.  Lines that several
+documents hold become a sparse bitmap of dropped lines per document; texts are
+joined with it only when the lines are removed.
 """
 
 from __future__ import annotations
@@ -49,21 +49,21 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .select("row", "doc", "pos", F.btrim("line", F.lit(_SPACE)).alias("line"))
              .where(F.char_length("line") >= min_chars).withColumn("line", _fold(F.col("line")))
              .select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), "doc", "pos", "row"))
-    runs = lines.repartitionByRange("h", "g", "doc").sortWithinPartitions("h", "g", "doc", "pos")
-    first = (runs.groupBy("h", "g").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    first = (lines.groupBy("h", "g").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first < last").drop("last"))
     bit = F.expr("shiftleft(1L, pos % 64)")
-    return (runs.join(first, ["h", "g"]).where("doc > first")
+    return (lines.join(first, ["h", "g"]).where("doc > first")
             .groupBy("row", F.expr("pos div 64").alias("block")).agg(F.bit_or(bit).alias("bits"))
             .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("dropped")))
 
 
 def drop_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               min_chars: int = MIN_CHARS) -> DataFrame:
+               min_chars: int = MIN_CHARS, count_cols: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
     """``docs`` with ``text_col`` reduced to its kept lines, and two counts.
 
-    Adds ``n_lines`` (before dropping) and ``n_dropped``, replacing columns of
-    these names.  A null text stays null and counts as one line.
+    ``count_cols`` name the number of lines before dropping and of those dropped;
+    they replace columns of these names.  A null text stays null and counts as
+    one line.
     """
     marks = dropped_lines(docs, id_col, text_col, min_chars)
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
@@ -76,5 +76,6 @@ def drop_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            .select("doc", F.size("lines").cast("long").alias("n_lines"),
                    F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept).alias("kept")))
     columns = [F.when(text.isNotNull(), F.array_join("kept", "\n")).alias(c) if c == text_col
-               else F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return cut.select(*columns, "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"))
+               else F.col("doc").getField(c).alias(c) for c in docs.columns if c not in count_cols]
+    n_lines, n_dropped = count_cols
+    return cut.select(*columns, F.col("n_lines").alias(n_lines), (F.col("n_lines") - F.size("kept")).alias(n_dropped))

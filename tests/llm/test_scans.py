@@ -39,6 +39,12 @@ def test_long_runs_do_not_stall(make_docs):
     assert personal_data.find_personal_data(make_docs(rows)).count() == 4
 
 
+def test_many_finds_in_one_text(make_docs):
+    text = " ".join(f"a{i}@b.example" for i in range(100_000))
+    spans = personal_data.find_personal_data(make_docs([(1, text)])).first()["spans"]
+    assert [(s["start"], s["end"]) for s in spans] == [m.span() for m in re.finditer(r"\S+", text)]
+
+
 def test_license_phrases_and_labels(make_docs, odd_rows):
     rows = [(50, "Released under the MIT License. The mit-license, again."), (51, "SPDX-License-Identifier: GPL-3.0-or-later"),
             (52, "Licensed under the Apache License, Version 2.0."), (53, "GNU General Public License, version 3"), (54, "a license to sing")]
@@ -119,3 +125,15 @@ def test_leaks_match_full_alignments(monkeypatch, common, min_score):
             if len(own) >= 3 and score >= min_score:
                 wanted[t, i] = score
     assert got == wanted and len(wanted) > 50
+
+
+def test_short_items_are_found_on_request(make_docs, spark):
+    items = spark.createDataFrame([(1, "zebra"), (2, "two words"), (3, "three short words"), (4, "!")], "item_id long, text string")
+    docs = make_docs([(10, "a zebra and two words"), (11, "these three short words"), (12, None)])
+
+    def found(**options):
+        return sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items, min_score=1.0, **options).collect())
+
+    assert found() == [(11, 3)]
+    assert found(least_words=1) == [(10, 1), (10, 2), (11, 3)]
+    assert {r["doc_id"] for r in decontamination.drop_leaks(docs, items, min_score=1.0, least_words=1).collect()} == {12}
