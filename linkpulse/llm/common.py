@@ -66,3 +66,5 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text_col: str = "text",
             held += n
         if start < batch.num_rows:
             yield batch.slice(start), texts.slice(start).to_pylist()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()  # Spark keeps the process for later tasks
