@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.functions.hosts import url_host
 from linkpulse.functions.timefmt import epoch_to_timestamp, hours_active
 from linkpulse.operators.rollup import click_rollup
 
@@ -262,9 +263,7 @@ def site_report(urls: DataFrame, events: DataFrame) -> DataFrame:
     """
     clicks = (events.where(F.col("short_code").isNotNull()).select("seq", "short_code").distinct()
               .groupBy("short_code").agg(F.count(F.lit(1)).alias("n")))
-    authority = F.substring_index(F.regexp_extract("original_url", "://([^/?#]*)", 1), "@", -1)
-    host = F.translate(F.regexp_replace(authority, r":[0-9]*\z", ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return (urls.select("short_code", F.nullif(host, F.lit("")).alias("host")).join(clicks, "short_code", "left")
+    return (urls.select("short_code", F.nullif(url_host("original_url"), F.lit("")).alias("host")).join(clicks, "short_code", "left")
             .groupBy("host").agg(F.count(F.lit(1)).alias("links"), F.count("n").alias("clicked_links"),
                                  F.coalesce(F.sum("n"), F.lit(0)).alias("clicks")))
 
