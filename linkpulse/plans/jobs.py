@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse import schemas
 from linkpulse.functions.events import decode_messages, encode_events as encode_rows
-from linkpulse.operators import clicklog, expiry, lifetimes, registry, reports, resolve, rollup, sketches, summary
-from linkpulse.plans import publish, refresh
+from linkpulse.operators import (clicklog, expiry, lifetimes, registry, reports, resolve, rollup, sketches,
+                                 suggestions, summary)
+from linkpulse.plans import link_history as past, publish, refresh, takedown
 from linkpulse.plans import registry_runs as runs
 from linkpulse.plans.registration import register_into
 from linkpulse.session import new_run_dir
@@ -474,3 +475,24 @@ def stream_hourly_clicks(spark, tables_dir):
     run = new_run_dir(spark, "stream_hourly_clicks")
     hourly.keep_hourly_clicks(_messages_stream(spark, tables_dir), run)
     return hourly.stored_hours(spark, run)
+
+
+# --- corrections and history ------------------------------------------------------------
+
+def suggest_links(spark, tables_dir):
+    """Links whose codes nearly match a requested code that doesn't exist."""
+    return suggestions.suggest_links(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
+
+
+def take_down_domain(spark, tables_dir, domain="invalid"):
+    """Remove all links to a domain and their traces; return removed and kept rows per table."""
+    tables = RunTables(spark, new_run_dir(spark, "take_down_domain"))
+    takedown.import_tables(tables, {name: _t(spark, tables_dir, name) for name in takedown.TABLES})
+    return takedown.take_down(tables, f"take down {domain}", domain)
+
+
+def link_history(spark, tables_dir):
+    """Every state that each link's click rollup had, with the days from and to which it held."""
+    tables = RunTables(spark, new_run_dir(spark, "link_history"))
+    past.add_by_month(tables, _t(spark, tables_dir, "click_messages"))
+    return past.history(tables)

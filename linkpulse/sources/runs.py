@@ -55,16 +55,21 @@ class RunTables:
             return self.spark.createDataFrame([], _schema(columns))
         return self.spark.read.schema(_schema(columns)).parquet(*wanted)
 
-    def publish(self, run: str, add: dict[str, DataFrame] | None = None, replace: dict[str, DataFrame] | None = None) -> bool:
+    def publish(self, run: str, add: dict[str, DataFrame] | None = None, replace: dict[str, DataFrame] | None = None,
+                drop: dict[str, Iterable[str]] | None = None) -> bool:
         """Store the rows of ``run``; false if it is published already.
 
         ``replace`` holds rows with a column ``part``, which isn't stored; its
-        values may have letters, digits, ``-`` and ``_``.
+        values may have letters, digits, ``-`` and ``_``.  ``drop`` names parts
+        whose old rows go even if ``replace`` has no row for them.
         """
         number, folders = self._published()
         if (_RUNS, run) in folders:
             return False
         own = uuid.uuid4().hex
+        for table, parts in (drop or {}).items():
+            for part in parts:
+                folders.pop((table, part), None)
         for table, rows in (add or {}).items():
             path = f"{self.root}/{table}/{own}"
             rows.write.parquet(path)

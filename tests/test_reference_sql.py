@@ -5,8 +5,8 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from linkpulse.operators import clicklog, reports, resolve, rollup, summary
-from linkpulse.plans import jobs, refresh
+from linkpulse.operators import clicklog, reports, resolve, rollup, suggestions, summary
+from linkpulse.plans import jobs, refresh, takedown
 
 from .compare import diff, duckdb_rows, spark_rows
 
@@ -50,6 +50,8 @@ CASES = {
     "url_variants_per_code": clicklog.URL_VARIANTS_PER_CODE_SQL,
     "rollup_disagreement": clicklog.ROLLUP_DISAGREEMENT_SQL,
     "negative_active_hours": clicklog.NEGATIVE_ACTIVE_HOURS_SQL,
+    "suggest_links": suggestions.SUGGEST_LINKS_SQL,
+    "take_down_domain": takedown.TAKE_DOWN_SQL,
 }
 
 
