@@ -22,11 +22,10 @@ from linkpulse.plans.registration import register_into
 from linkpulse.session import new_run_dir
 from linkpulse.sources.runs import RunTables
 from linkpulse.sources.tables import read_table, read_table_stream, replace_table, table_path
-from linkpulse.streaming import click_path, hourly
+from linkpulse.streaming import click_path, feed, hourly
 from linkpulse.streaming import ingest as ingest_stream
 from linkpulse.streaming import requests as request_streams
 from linkpulse.streaming import rollup as rollup_streams
-from linkpulse.streaming.common import latest_per_key, read_batches, run_available, write_batch_partition
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,10 +75,10 @@ def click_source(spark, tables_dir):
 
 def click_feed(spark, tables_dir):
     """Feed messages, appended to a feed table that subscribers read."""
-    feed = expiry.click_feed(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
+    messages = expiry.click_feed(_t(spark, tables_dir, "redirect_requests"), _t(spark, tables_dir, "urls"))
     path = f"{new_run_dir(spark, 'click_feed')}/click_feed"
-    feed.write.mode("append").parquet(path)
-    return spark.read.schema(request_streams.FEED_SCHEMA).parquet(path)
+    messages.write.mode("append").parquet(path)
+    return spark.read.schema(feed.FEED).parquet(path)
 
 
 def click_counters(spark, tables_dir):
@@ -440,9 +439,8 @@ def stream_unresolved_requests(spark, tables_dir):
 def stream_live_feed(spark, tables_dir):
     """The live click feed over a redirect request stream, with per-code state."""
     run = new_run_dir(spark, "stream_live_feed")
-    feed = request_streams.feed_stream(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"))
-    request_streams.append_to_folder(feed, f"{run}/click_feed", f"{run}/_checkpoint")
-    return spark.read.schema(request_streams.FEED_SCHEMA).parquet(f"{run}/click_feed")
+    feed.keep_feed(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"), run)
+    return feed.stored_feed(spark, run)
 
 
 def stream_click_source(spark, tables_dir):
@@ -453,13 +451,8 @@ def stream_click_source(spark, tables_dir):
 def stream_click_counters(spark, tables_dir):
     """Per-link cache and database click counters kept over a request stream."""
     run = new_run_dir(spark, "stream_click_counters")
-    counters = request_streams.counter_stream(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"))
-    query = (counters.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: write_batch_partition(df, f"{run}/counter_changes", batch_id))
-             .option("checkpointLocation", f"{run}/_checkpoint").trigger(availableNow=True).start())
-    run_available(query)
-    changes = read_batches(spark, f"{run}/counter_changes", request_streams.COUNTER_SCHEMA)
-    return latest_per_key(changes, "short_code", ["cache_clicks", "database_clicks"])
+    feed.keep_feed(_requests_stream(spark, tables_dir), _t(spark, tables_dir, "urls"), run)
+    return feed.stored_counters(spark, run)
 
 
 def stream_click_path(spark, tables_dir):

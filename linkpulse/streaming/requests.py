@@ -1,109 +1,18 @@
-"""Streams of redirect requests: resolution, not-found split, and the live click feed.
+"""Streams of redirect requests: resolution and the not-found split.
 
 Requests are joined to the registry as a static table (a stream-static
 join), so each micro-batch resolves against the registry as it is.
-
-The feed keeps per-code state with ``applyInPandasWithState``: the cache
-expiry and the two path counters.  Within a micro-batch a code's requests
-are taken in arrival order (``seq``), each judged against the state it
-meets, so a late request is compared with the expiry left by requests that
-arrived before it.  State never times out, because the counters never
-expire.  A group holds one micro-batch's requests of one code, bounded by
-the trigger's batch size.
 """
 
 from __future__ import annotations
 
-import math
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linkpulse.functions.events import encode_value
-from linkpulse.operators.expiry import CACHE, CACHE_SECONDS, DATABASE
-from linkpulse.operators.resolve import resolve_clicks, unresolved_requests, with_registry_times
+from linkpulse.operators.resolve import resolve_clicks, unresolved_requests
 from linkpulse.streaming.common import run_available
 
-FEED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("event", T.StringType()),
-    T.StructField("short_code", T.StringType()),
-    T.StructField("original_url", T.StringType()),
-    T.StructField("clicks", T.LongType()),
-    T.StructField("source", T.StringType()),
-])
-COUNTER_SCHEMA = T.StructType([
-    T.StructField("short_code", T.StringType()),
-    T.StructField("cache_clicks", T.LongType()),
-    T.StructField("database_clicks", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("expiry", T.DoubleType()),
-    T.StructField("cache_clicks", T.LongType()),
-    T.StructField("database_clicks", T.LongType()),
-])
-
-
-def _advance(key, pdfs: Iterator[pd.DataFrame], state: GroupState, ttl: float):
-    """Label this batch's requests of one code in seq order; returns labels and new state."""
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        expiry, cache_clicks, db_clicks = state.get
-    else:
-        created = pdf["created_epoch"].iloc[0]
-        expiry = -math.inf if created is None or created != created else created + ttl
-        cache_clicks = db_clicks = 0
-    sources, counts = [], []
-    for t in pdf["timestamp"].tolist():
-        if t is not None and t == t and t < expiry:
-            cache_clicks += 1
-            sources.append(CACHE)
-            counts.append(cache_clicks)
-        else:
-            db_clicks += 1
-            sources.append(DATABASE)
-            counts.append(db_clicks)
-            if t is not None and t == t:
-                expiry = t + ttl
-    state.update((float(expiry), int(cache_clicks), int(db_clicks)))
-    return pdf, sources, counts, cache_clicks, db_clicks
-
-
-def _feed_fn(ttl: float):
-    def fn(key, pdfs, state):
-        pdf, sources, counts, _, _ = _advance(key, pdfs, state, ttl)
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "event": "click",
-                            "short_code": pdf["short_code"].to_numpy(),
-                            "original_url": pdf["original_url"].to_numpy(),
-                            "clicks": counts, "source": sources})
-    return fn
-
-
-def _counter_fn(ttl: float):
-    def fn(key, pdfs, state):
-        _, _, _, cache_clicks, db_clicks = _advance(key, pdfs, state, ttl)
-        yield pd.DataFrame({"short_code": [key[0]], "cache_clicks": [cache_clicks],
-                            "database_clicks": [db_clicks]})
-    return fn
-
-
-def feed_stream(requests_stream: DataFrame, urls: DataFrame, ttl: float = CACHE_SECONDS) -> DataFrame:
-    """Live feed rows (seq, event, short_code, original_url, clicks, source)."""
-    clicks = with_registry_times(requests_stream, urls)
-    return clicks.groupBy("short_code").applyInPandasWithState(
-        _feed_fn(ttl), FEED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def counter_stream(requests_stream: DataFrame, urls: DataFrame, ttl: float = CACHE_SECONDS) -> DataFrame:
-    """Per-code path counters, one updated row per code and micro-batch."""
-    clicks = with_registry_times(requests_stream, urls)
-    return clicks.groupBy("short_code").applyInPandasWithState(
-        _counter_fn(ttl), COUNTER_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
 
 def resolved_stream(requests_stream: DataFrame, urls: DataFrame) -> DataFrame:
     return resolve_clicks(requests_stream, urls)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from linkpulse import schemas
 from linkpulse.functions.events import decode_messages
 from linkpulse.operators import rollup, summary
+from linkpulse.sources.runs import RunTables
 from linkpulse.sources.tables import read_table_stream
-from linkpulse.streaming import ingest, requests as request_streams, rollup as rollup_streams
-from linkpulse.streaming.common import latest_per_key, read_batches, run_available, write_batch_partition
+from linkpulse.streaming import feed, ingest, rollup as rollup_streams
+from linkpulse.streaming.common import read_batches
 
 from . import brute_force as ref
 from .compare import diff, rows_of, spark_rows
@@ -84,9 +85,8 @@ def test_live_feed_and_counters_across_batches(spark, tables_dirs, tmp_path):
     src.mkdir()
     _split_files(spark, f"{d}/redirect_requests.parquet", str(src), 3)
     urls = spark.read.schema(schemas.URLS).parquet(f"{d}/urls.parquet")
-    feed = request_streams.feed_stream(_requests_stream(spark, src), urls)
-    request_streams.append_to_folder(feed, str(tmp_path / "feed"), str(tmp_path / "ck1"))
-    got = spark_rows(spark.read.schema(request_streams.FEED_SCHEMA).parquet(str(tmp_path / "feed")))
+    feed.keep_feed(_requests_stream(spark, src), urls, str(tmp_path))
+    got = spark_rows(feed.stored_feed(spark, str(tmp_path)))
 
     upd = pd.read_parquet(f"{d}/urls.parquet")
     req = pd.read_parquet(f"{d}/redirect_requests.parquet")
@@ -98,18 +98,36 @@ def test_live_feed_and_counters_across_batches(spark, tables_dirs, tmp_path):
                     for s, c in zip(known.seq, known.short_code)])
     assert got == want, diff(got, want)
 
-    counters = request_streams.counter_stream(_requests_stream(spark, src), urls)
-    q = (counters.writeStream.outputMode("update")
-         .foreachBatch(lambda df, b: write_batch_partition(df, str(tmp_path / "counters"), b))
-         .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start())
-    run_available(q)
-    current = latest_per_key(read_batches(spark, str(tmp_path / "counters"), request_streams.COUNTER_SCHEMA),
-                             "short_code", ["cache_clicks", "database_clicks"])
     per_code = {}
     for s, c in zip(known.seq, known.short_code):
         a, b = per_code.get(c, (0, 0))
         per_code[c] = (a + (labels[s][0] == "cache"), b + (labels[s][0] == "database"))
-    assert spark_rows(current) == rows_of([(c, a, b) for c, (a, b) in per_code.items()])
+    assert spark_rows(feed.stored_counters(spark, str(tmp_path))) == rows_of([(c, a, b) for c, (a, b) in per_code.items()])
+
+
+def test_stopped_feed_carries_on(spark, tmp_path, monkeypatch):
+    urls = spark.createDataFrame([(1, "u", "hot", 0, None), (2, "v", "b", 0, None)], schemas.URLS)
+    times = [5.0, None, 4000.0, 3604.9, 3605.0, float("nan"), 7999.0]
+    src = tmp_path / "requests"
+    src.mkdir()
+    for k, time in enumerate(times):
+        pd.DataFrame({"seq": [k, k + 100], "short_code": ["hot", "none"], "timestamp": pd.array([time] * 2, "Float64")}).to_parquet(f"{src}/{k}.parquet")
+    publish = RunTables.publish
+
+    def fails(self, run, add=None, replace=None):
+        if run == "batch 3":
+            add["feed"] = add["feed"].withColumn("clicks", F.raise_error(F.lit("stopped")).cast("long"))
+        return publish(self, run, add, replace)
+
+    monkeypatch.setattr(RunTables, "publish", fails)
+    with pytest.raises(Exception, match="stopped"):
+        feed.keep_feed(_requests_stream(spark, src), urls, str(tmp_path))
+    monkeypatch.undo()
+    feed.keep_feed(_requests_stream(spark, src), urls, str(tmp_path))
+    got = feed.stored_feed(spark, str(tmp_path)).orderBy("seq").select("source", "clicks").collect()
+    assert [tuple(r) for r in got] == [("database", 1), ("database", 2), ("database", 3), ("cache", 1), ("cache", 2),
+                                       ("database", 4), ("database", 5)]
+    assert spark_rows(feed.stored_counters(spark, str(tmp_path))) == [("hot", 2, 5)]
 
 
 def test_resolve_and_unresolved_streams(spark, tables_dirs, tmp_path):
