@@ -86,17 +86,14 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str,
     return cold_out.unionByName(hot_out)
 
 
-def _late_rows(events: DataFrame, block: int, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Late rows, one per seq, with ``_prior``: the largest earlier time of the same code.
+def _late_rows(stored: DataFrame, block: int, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Late rows of ``stored``, which has one row per seq, with ``_prior``: the largest earlier time of the same code.
 
-    Copies of a seq are equal, so they are dropped first with a hash
-    distinct that combines them map-side; a seq stored a billion times is
-    then one row before any window sees it.  A NaN time is neither late nor
-    makes others late.
+    Copies of a seq are equal, so callers combine them map-side first; a seq
+    stored a billion times is then one row before any window sees it.  A NaN
+    time is neither late nor makes others late.
     """
-    timed = (events.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull()
-                          & ~F.isnan("timestamp"))
-             .select("seq", "short_code", "timestamp").distinct())
+    timed = stored.where(F.col("short_code").isNotNull() & F.col("timestamp").isNotNull() & ~F.isnan("timestamp"))
     scanned = prior_max(timed, "short_code", "seq", "timestamp", "_prior", block, hot_rows)
     return scanned.where(F.col("_prior") > F.col("timestamp"))
 
@@ -104,7 +101,7 @@ def _late_rows(events: DataFrame, block: int, hot_rows: int = DEFAULT_HOT_ROWS)
 def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS,
                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Clicks that arrived after a later-timed click of the same code, with how far back they lie."""
-    late = _late_rows(events, block, hot_rows)
+    late = _late_rows(events.select("seq", "short_code", "timestamp").distinct(), block, hot_rows)
     return late.select("seq", "short_code", "timestamp",
                        (F.col("_prior") - F.col("timestamp")).alias("lag_seconds"))
 
@@ -112,33 +109,26 @@ def late_clicks(events: DataFrame, block: int = DEFAULT_BLOCK_SEQS,
 def click_log_quality(events: DataFrame, urls: DataFrame, block: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
     """Rows per fault check: null_code, null_url, empty_url, null_time, unknown_code, replayed, late."""
     # One partial-aggregated pass per code gives the field checks (NULL codes are their own
-    # group) and, after an anti-join with the registry, the unknown codes.
+    # group) and, beside the registry, the unknown codes.
     per_code = events.groupBy("short_code").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("original_url").isNull()).alias("_null_url"),
         F.count_if(F.col("original_url") == "").alias("_empty_url"),
         F.count_if(F.col("timestamp").isNull()).alias("_null_time"))
-    fields = per_code.agg(
-        F.coalesce(F.sum(F.when(F.col("short_code").isNull(), F.col("_n"))), F.lit(0)).alias("null_code"),
-        F.coalesce(F.sum("_null_url"), F.lit(0)).alias("null_url"),
-        F.coalesce(F.sum("_empty_url"), F.lit(0)).alias("empty_url"),
-        F.coalesce(F.sum("_null_time"), F.lit(0)).alias("null_time"))
-    field_rows = fields.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures"))
-        for n in ["null_code", "null_url", "empty_url", "null_time"]
-    ])).alias("c")).select("c.check_name", "c.failures")
-    unknown = (per_code.where(F.col("short_code").isNotNull())
-               .join(urls.select("short_code"), "short_code", "left_anti")
-               .agg(F.sum("_n").alias("failures"))
-               .select(F.lit("unknown_code").alias("check_name"), "failures"))
-    copies = events.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
-    replayed = (copies.agg(F.sum(F.col("copies") - 1).alias("failures"))
-                .select(F.lit("replayed").alias("check_name"), "failures"))
-    # Late rows count every stored copy: the late seqs weighted by their copies.
-    late = (copies.join(_late_rows(events, block).select("seq"), "seq", "left_semi")
-            .agg(F.sum("copies").alias("failures"))
-            .select(F.lit("late").alias("check_name"), "failures"))
-    return (field_rows.unionByName(unknown).unionByName(replayed).unionByName(late)
+    known = urls.select("short_code", F.lit(True).alias("_known")).distinct()
+    no_code = F.col("short_code").isNull()
+    fields = per_code.join(known, "short_code", "left").agg(
+        F.sum(F.when(no_code, F.col("_n"))).alias("null_code"),
+        F.sum("_null_url").alias("null_url"), F.sum("_empty_url").alias("empty_url"), F.sum("_null_time").alias("null_time"),
+        F.sum(F.when(~no_code & F.col("_known").isNull(), F.col("_n"))).alias("unknown_code"))
+    field_rows = fields.select(F.inline(F.array(*(
+        F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures")) for n in fields.columns))))
+    # Rows with equal seq are equal, so this has one row per seq.
+    stored = events.groupBy("seq", "short_code", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    replayed = stored.agg(F.sum(F.col("copies") - 1).alias("failures")).select(F.lit("replayed").alias("check_name"), "failures")
+    # Every stored copy of a late click counts.
+    late = _late_rows(stored, block).agg(F.sum("copies").alias("failures")).select(F.lit("late").alias("check_name"), "failures")
+    return (field_rows.unionByName(replayed).unionByName(late)
             .select("check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
 
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.session import checkpoint_dir
+
 ROLLUP_COLUMNS = ["short_code", "original_url", "total_clicks", "first_click", "last_click"]
 
 
@@ -82,15 +84,17 @@ def rollup_upsert(state: DataFrame, new_events: DataFrame) -> DataFrame:
     it is never shuffled for the merge: touched rows come from an inner
     join with the batch's per-code delta, untouched rows from an anti-join
     against the delta's codes, and new codes from the delta minus the
-    touched codes.  Adaptive execution broadcasts the delta when its
+    touched codes.  The delta is worked out once and stored.  Adaptive execution broadcasts the delta when its
     measured size allows and shuffles otherwise.
     """
+    checkpoint_dir(state.sparkSession)
     delta = (arrival_rollup(new_events)
              .select(F.col("short_code"),
                      F.col("original_url").alias("_d_url"),
                      F.col("total_clicks").alias("_d_total"),
                      F.col("first_click").alias("_d_first"),
-                     F.col("last_click").alias("_d_last")))
+                     F.col("last_click").alias("_d_last"))
+             .checkpoint())
     touched = state.join(delta, "short_code", "inner")
     updated = touched.select(
         "short_code", "original_url",
