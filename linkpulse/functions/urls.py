@@ -6,12 +6,9 @@ port dropped, ``/`` for an empty path, dot segments removed, and spaces and
 non-ASCII characters percent-encoded.  Only http and https URLs with a host
 and at most 2,083 characters (after trimming) are accepted.
 
-Most requests are already plain ASCII URLs; those are normalized by Spark
-expressions alone.  The rest (non-ASCII, spaces, dot segments, percent
-escapes in the path, user info, numeric hosts, backslashes, unusual slashes)
-go to a vectorized pandas UDF that implements the standard's parser for the
-http and https schemes.  The UDF receives NULL for every fast-path row, so
-its Arrow batches stay cheap.
+URLs are taken apart and put together by Spark expressions.  Only hosts other
+than plain ASCII names (non-ASCII, percent-encoded or numeric ones) go to a
+small Python function, once per distinct host of a batch.
 """
 
 from __future__ import annotations
@@ -20,105 +17,113 @@ import re
 
 import idna
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_URL_LENGTH = 2083
-DEFAULT_PORTS = {"http": 80, "https": 443}
 
 # Leading and trailing C0 control characters and spaces are stripped, as the standard does.
 _EDGE = "".join(map(chr, range(0x21)))
-_PATH_CHARS = r"[A-Za-z0-9\-._~!$&'()*+,;=:@/]"
-_QUERY_CHARS = r"[A-Za-z0-9\-._~!$&()*+,;=:@/?%]"
-_FAST = (
-    r"^([A-Za-z]+)://"                       # 1 scheme
-    r"([A-Za-z0-9-][A-Za-z0-9.-]*)"          # 2 host
-    r"(?::([0-9]{1,5}))?"                     # 3 port
-    r"((?:/" + _PATH_CHARS + r"*)?)"          # 4 path
-    r"(\?" + _QUERY_CHARS + r"*)?"            # 5 query, with its '?'
-    r"(#" + _QUERY_CHARS + r"*)?\z"           # 6 fragment, with its '#'
-)
-# A host whose last label is a number is an IPv4 address under the standard.
-_NUMERIC_LAST_LABEL = r"(^|\.)([0-9]+|0[xX][0-9A-Fa-f]*)\z"
-_EMPTY_LABEL = r"\.(\.|\z)"
-_DOT_SEGMENT = r"(^|/)\.\.?(/|$)"
+_SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:"
+# Scheme, authority, path, query with its '?', and fragment with its '#'.  Each group repeats single characters only.
+_PARTS = r"(?s)\A([Hh][Tt][Tt][Pp][Ss]?):[/\\]*([^/\\?#]*)([^?#]*)(\?[^#]*)?(#.*)?\z"
+_PORT = r":[^:\]]*\z"
+_DOT, _TWO_DOTS = r"(?i)\A(\.|%2e)\z", r"(?i)\A(\.|%2e){2}\z"
+_DOT_SEGMENT = r"(?i)/(\.|%2e){1,2}(/|\z)"
+
+# The characters that the standard percent-encodes in each part.
+_IN_FRAGMENT = r'[\x00-\x20"<>`\x7F-\x{10FFFF}]'
+_IN_QUERY = r"""[\x00-\x20"#<>'\x7F-\x{10FFFF}]"""
+_IN_PATH = r'[\x00-\x20"#<>?`{}\x7F-\x{10FFFF}]'
+_IN_USER_INFO = r'[\x00-\x20"#<>?`{}/:;=@\[\\\]^|\x7F-\x{10FFFF}]'
+
+_PLAIN_HOST = r"\A[A-Za-z0-9-][A-Za-z0-9.-]*\z"
+# A host whose last label is a number is an IPv4 address; encoded and empty labels need a check.
+_SPECIAL_HOST = r"(?i)(\A|\.)([0-9]+|0x[0-9a-f]*)\z|xn--|\.(\.|\z)"
+
+
+def _encoded(text: Column, characters: str) -> Column:
+    """``text`` with the given characters percent-encoded as UTF-8."""
+    one_by_one = F.transform(F.split(text, ""), lambda c: F.when(c.rlike(characters), F.regexp_replace(F.hex(c), "(..)", "%$1")).otherwise(c))
+    return F.when(text.rlike(characters), F.array_join(one_by_one, "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """``path``, which starts with ``/``, with ``.`` and ``..`` resolved."""
+    segments = F.split(F.substr(path, F.lit(2)), "/")
+    kept = F.aggregate(segments, F.array().cast("array<string>"), lambda done, segment: (
+        F.when(segment.rlike(_TWO_DOTS), F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(segment.rlike(_DOT), done).otherwise(F.concat(done, F.array(segment)))))
+    last = F.element_at(segments, -1)
+    ends = F.when(last.rlike(_DOT) | last.rlike(_TWO_DOTS), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.when(path.rlike(_DOT_SEGMENT), F.concat(F.lit("/"), F.array_join(F.concat(kept, ends), "/"))).otherwise(path)
 
 
 def with_normalized_url(df: DataFrame, url_col: str = "original_url", prefix: str = "url_") -> DataFrame:
     """Add ``{prefix}accepted``, ``{prefix}normalized`` and ``{prefix}reject_reason`` for ``url_col``.
 
-    Works in stages (trim, split into parts, assemble), so each regular
-    expression runs once per row and the generated code stays small.
+    Works in stages (trim, split into parts, split the authority, assemble),
+    so each regular expression runs once per row and the generated code stays
+    small.
     """
-    t = f"{prefix}_t"
-    staged = df.withColumn(t, F.btrim(F.col(url_col), F.lit(_EDGE)))
-    # Each pattern group repeats single characters only, and overlong input never reaches it.
-    shaped = F.when(F.length(F.col(t)) <= MAX_URL_LENGTH, F.col(t))
-    parts = {i: f"{prefix}_g{i}" for i in range(1, 7)}
-    staged = staged.withColumn(f"{prefix}_fast_shape", F.coalesce(shaped.rlike(_FAST), F.lit(False)))
-    staged = staged.withColumns({name: F.coalesce(F.regexp_extract(shaped, _FAST, i), F.lit("")) for i, name in parts.items()})
-    scheme = F.lower(F.col(parts[1]))
-    host = F.lower(F.col(parts[2]))
-    fast = (F.col(f"{prefix}_fast_shape") & scheme.isin("http", "https")
-            & ~host.rlike(_EMPTY_LABEL) & ~host.rlike(_NUMERIC_LAST_LABEL) & ~host.contains("xn--")
-            & ~F.col(parts[4]).rlike(_DOT_SEGMENT))
-    port = F.when(F.col(parts[3]) != "", F.col(parts[3]).cast("int"))
-    default = F.when(scheme == "http", F.lit(80)).otherwise(F.lit(443))
-    port_text = F.when(port.isNull() | (port == default), F.lit("")).otherwise(
-        F.concat(F.lit(":"), port.cast("string")))
-    path = F.when(F.col(parts[4]) == "", F.lit("/")).otherwise(F.col(parts[4]))
-    too_long = F.length(F.col(t)) > MAX_URL_LENGTH
+    def name(part: str) -> str:
+        return f"{prefix}_{part}"
+
+    def col(part: str) -> Column:
+        return F.col(name(part))
+
+    staged = df.withColumn(name("trimmed"), F.btrim(F.col(url_col), F.lit(_EDGE)))
+    too_long = F.length(col("trimmed")) > MAX_URL_LENGTH
+    staged = staged.withColumn(name("text"), F.when(~too_long, F.translate(col("trimmed"), "\t\n\r", "")))
+    groups = ["scheme", "authority", "path", "query", "fragment"]
+    staged = staged.withColumns({name(g): F.regexp_extract(col("text"), _PARTS, i) for i, g in enumerate(groups, 1)})
+    staged = staged.withColumns({
+        name("scheme"): F.lower(col("scheme")),
+        name("place"): F.substring_index(col("authority"), "@", -1),
+        name("path"): F.when(col("path") == "", F.lit("/")).otherwise(F.translate(col("path"), "\\", "/")),
+    })
     staged = staged.withColumns({
-        f"{prefix}_fast": fast,
-        f"{prefix}_fast_norm": F.concat(scheme, F.lit("://"), host, port_text, path,
-                                        F.col(parts[5]), F.col(parts[6])),
-        f"{prefix}_fast_reason": F.when(port > 65535, F.lit("invalid_port")),
-        f"{prefix}_slow": parse_http_url_udf(
-            F.when(F.col(url_col).isNotNull() & ~fast & ~too_long & (F.col(t) != ""), F.col(t))),
+        name("host"): F.regexp_replace(col("place"), _PORT, ""),
+        name("port"): F.substr(F.regexp_extract(col("place"), _PORT, 0), F.lit(2)),
+        name("login"): F.substr(col("authority"), F.lit(1), F.length(col("authority")) - F.length(col("place")) - 1),
     })
+    plain = col("host").rlike(_PLAIN_HOST) & ~col("host").rlike(_SPECIAL_HOST)
+    staged = staged.withColumns({
+        name("plain"): plain, name("special"): normalized_host(F.when(~plain & (col("host") != ""), col("host")))})
+    number = col("port").try_cast("int")
+    bad_port = (col("port") != "") & (~col("port").rlike(r"\A[0-9]+\z") | number.isNull() | (number > 65535))
     reason = (F.when(F.col(url_col).isNull(), F.lit("missing"))
-              .when(F.col(t) == "", F.lit("empty"))
+              .when(col("trimmed") == "", F.lit("empty"))
               .when(too_long, F.lit("too_long"))
-              .when(F.col(f"{prefix}_fast"), F.col(f"{prefix}_fast_reason"))
-              .otherwise(F.col(f"{prefix}_slow.reject_reason")))
+              .when(~col("text").rlike(_SCHEME), F.lit("no_scheme"))
+              .when(col("scheme") == "", F.lit("scheme_not_http"))
+              .when(col("place") == "", F.lit("no_host"))
+              .when(bad_port, F.lit("invalid_port"))
+              .when(col("host") == "", F.lit("no_host"))
+              .otherwise(col("special.reject_reason")))
+    password = F.regexp_extract(col("login"), r"(?s)\A[^:]*:(.+)\z", 1)
+    user_info = F.concat(_encoded(F.substring_index(col("login"), ":", 1), _IN_USER_INFO),
+                         F.when(password != "", F.concat(F.lit(":"), _encoded(password, _IN_USER_INFO))).otherwise(F.lit("")), F.lit("@"))
+    default = F.when(col("scheme") == "http", 80).otherwise(443)
+    normalized = F.concat(
+        col("scheme"), F.lit("://"), F.when(col("login").isin("", ":"), F.lit("")).otherwise(user_info),
+        F.when(col("plain"), F.lower(col("host"))).otherwise(col("special.host")),
+        F.when(number != default, F.concat(F.lit(":"), number.cast("string"))).otherwise(F.lit("")),
+        _encoded(_without_dot_segments(col("path")), _IN_PATH), _encoded(col("query"), _IN_QUERY), _encoded(col("fragment"), _IN_FRAGMENT))
     staged = staged.withColumn(f"{prefix}reject_reason", reason)
-    normalized = F.when(F.col(f"{prefix}reject_reason").isNull(),
-                        F.when(F.col(f"{prefix}_fast"), F.col(f"{prefix}_fast_norm"))
-                        .otherwise(F.col(f"{prefix}_slow.normalized")))
-    staged = staged.withColumns({f"{prefix}accepted": F.col(f"{prefix}reject_reason").isNull(),
-                                 f"{prefix}normalized": normalized})
-    helpers = [t, f"{prefix}_fast_shape", *parts.values(), f"{prefix}_fast", f"{prefix}_fast_norm",
-               f"{prefix}_fast_reason", f"{prefix}_slow"]
-    return staged.drop(*helpers)
-
-
-# ---------------------------------------------------------------------------
-# Parser for the rows off the fast path (WHATWG URL Standard, special schemes).
-
-_C0 = {chr(i) for i in range(0x20)}
-_FRAGMENT_SET = _C0 | {" ", '"', "<", ">", "`"}
-_QUERY_SET = _C0 | {" ", '"', "#", "<", ">", "'"}
-_PATH_SET = _C0 | {" ", '"', "#", "<", ">", "?", "`", "{", "}"}
-_USERINFO_SET = _PATH_SET | {"/", ":", ";", "=", "@", "[", "\\", "]", "^", "|"}
-_FORBIDDEN_HOST = set("\x00\t\n\r #/:<>?@[\\]^|%") | _C0 | {"\x7f"}
-_SCHEME = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*):")
-_SINGLE_DOT = {".", "%2e"}
-_DOUBLE_DOT = {"..", ".%2e", "%2e.", "%2e%2e"}
+    accepted = F.col(f"{prefix}reject_reason").isNull()
+    staged = staged.withColumns({f"{prefix}accepted": accepted, f"{prefix}normalized": F.when(accepted, normalized)})
+    return staged.drop(*map(name, ["trimmed", "text", *groups, "place", "host", "port", "login", "plain", "special"]))
 
 
-class _Invalid(Exception):
-    pass
+# Hosts that are not plain ASCII names.
 
+_FORBIDDEN_HOST = set("\x00\t\n\r #/:<>?@[\\]^|%") | {chr(i) for i in range(0x20)} | {"\x7f"}
 
-def _encode(text: str, encode_set: set[str]) -> str:
-    out = []
-    for ch in text:
-        if ch in encode_set or ord(ch) > 0x7E:
-            out.append("".join(f"%{b:02X}" for b in ch.encode("utf-8", "surrogatepass")))
-        else:
-            out.append(ch)
-    return "".join(out)
+
+class _Invalid(Exception):
+    pass
 
 
 def _percent_decode(text: str) -> str:
@@ -266,106 +271,15 @@ def _host(raw: str) -> str:
     return ascii_domain
 
 
-def _path(raw: str) -> str:
-    segments = raw.replace("\\", "/").split("/")[1:] if raw else []
-    out: list[str] = []
-    for i, seg in enumerate(segments):
-        last = i == len(segments) - 1
-        low = seg.lower()
-        if low in _DOUBLE_DOT:
-            if out:
-                out.pop()
-            if last:
-                out.append("")
-        elif low in _SINGLE_DOT:
-            if last:
-                out.append("")
-        else:
-            out.append(_encode(seg, _PATH_SET))
-    return "/" + "/".join(out)
-
-
-def parse_http_url(text: str | None) -> tuple[str | None, str | None]:
-    """(serialization, None) for an accepted http(s) URL, else (None, reason)."""
-    if text is None:
-        return None, None
-    trimmed = text.strip("".join(chr(i) for i in range(0x21)))
-    if trimmed == "":
-        return None, "empty"
-    if len(trimmed) > MAX_URL_LENGTH:
-        return None, "too_long"
-    s = re.sub(r"[\t\n\r]", "", trimmed)
-    m = _SCHEME.match(s)
-    if not m:
-        return None, "no_scheme"
-    scheme = m.group(1).lower()
-    if scheme not in DEFAULT_PORTS:
-        return None, "scheme_not_http"
-    rest = s[m.end():].lstrip("/\\")
-    end = len(rest)
-    for ch in "/\\?#":
-        pos = rest.find(ch)
-        if pos != -1:
-            end = min(end, pos)
-    authority, tail = rest[:end], rest[end:]
-    userinfo = ""
-    if "@" in authority:
-        creds, authority = authority.rsplit("@", 1)
-        user, _, password = creds.partition(":")
-        user, password = _encode(user, _USERINFO_SET), _encode(password, _USERINFO_SET)
-        if user or password:
-            userinfo = user + (":" + password if password else "") + "@"
-    if authority == "":
-        return None, "no_host"
-    port_text = ""
-    host_raw = authority
-    bracket_end = authority.rfind("]")
-    colon = authority.rfind(":")
-    if colon > bracket_end:
-        host_raw, port_raw = authority[:colon], authority[colon + 1:]
-        if port_raw != "":
-            if not port_raw.isascii() or not port_raw.isdigit():
-                return None, "invalid_port"
-            port = int(port_raw)
-            if port > 65535:
-                return None, "invalid_port"
-            if port != DEFAULT_PORTS[scheme]:
-                port_text = f":{port}"
-    if host_raw == "":
-        return None, "no_host"
+def host_or_reason(raw: str) -> tuple[str | None, str | None]:
+    """The host as the standard writes it, or why it is invalid."""
     try:
-        host = _host(host_raw)
+        return _host(raw), None
     except _Invalid as exc:
         return None, str(exc)
-    fragment = None
-    if "#" in tail:
-        tail, fragment = tail.split("#", 1)
-    query = None
-    if "?" in tail:
-        tail, query = tail.split("?", 1)
-    out = f"{scheme}://{userinfo}{host}{port_text}{_path(tail)}"
-    if query is not None:
-        out += "?" + _encode(query, _QUERY_SET)
-    if fragment is not None:
-        out += "#" + _encode(fragment, _FRAGMENT_SET)
-    return out, None
-
-
-_PARSED = T.StructType([
-    T.StructField("normalized", T.StringType()),
-    T.StructField("reject_reason", T.StringType()),
-])
-
-
-@F.pandas_udf(_PARSED)
-def parse_http_url_udf(urls: pd.Series) -> pd.DataFrame:
-    normalized, reasons = [], []
-    for u in urls:
-        if u is None or (isinstance(u, float) and pd.isna(u)):
-            normalized.append(None)
-            reasons.append(None)
-            continue
-        n, r = parse_http_url(u)
-        normalized.append(n)
-        reasons.append(r)
-    return pd.DataFrame({"normalized": normalized, "reject_reason": reasons})
+
+
+@F.pandas_udf(T.StructType().add("host", "string").add("reject_reason", "string"))
+def normalized_host(hosts: pd.Series) -> pd.DataFrame:
+    known = {host: host_or_reason(host) for host in hosts.dropna().unique()}
+    return pd.DataFrame([known.get(host, (None, None)) for host in hosts], columns=["host", "reject_reason"])

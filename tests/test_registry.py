@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from linkpulse.functions.urls import parse_http_url
+from linkpulse.functions.urls import with_normalized_url
 from linkpulse.operators import registry
 from linkpulse.plans import jobs
 from linkpulse.plans.registration import register_into
 
 from .compare import diff, rows_of, spark_rows
+from .url_steps import parse_http_url
 
 # Made-up URLs covering each validation and normalization rule.
 CASES = [
@@ -68,6 +71,17 @@ CASES = [
 ]
 
 
+def test_random_urls(spark):
+    """URLs put together at random, some of them invalid, with the reasons for rejection."""
+    rng = random.Random(5)
+    pieces = ["http", "HTTPS", ":", "://", "/", "\\", "@", "user", ":", "a.b", "ex.example", "%2e", "..", ".", "/../", "/./", "?", "#", "é", "😀", " ",
+              "[::1]", "80", "443", ":80", ":443", ":70000", "'", '"', "^", "|", "{", "`", "<", "\t", "\n", "\x7f", "%41", "1.2", "0x1", "xn--", "_", "~", ";", "="]
+    urls = {rng.choice(["http://", "https://", "", "http:"]) + "".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(20_000)}
+    df = spark.createDataFrame([(u,) for u in sorted(urls)], "original_url string")
+    for url, normalized, reason in with_normalized_url(df).select("original_url", "url_normalized", "url_reject_reason").collect():
+        assert (normalized, reason) == parse_http_url(url), url
+
+
 def test_url_cases(spark):
     df = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(CASES)], "seq long, original_url string")
     got = {r["seq"]: (r["accepted"], r["original_url"]) for r in registry.validate_urls(df).collect()}
